@@ -39,7 +39,7 @@ def grid_index(cell: Column) -> dict[str, Column]:
 
     def bit(i):
         digit = F.element_at(codes, (i / 5).cast("int") + 1)
-        return F.shiftright(digit, 4 - F.pmod(i, F.lit(5))).bitwiseAND(1)
+        return F.getbit(digit, 4 - F.pmod(i, F.lit(5))).cast("long")
 
     start = F.struct(F.lit(0).cast("long").alias("ix"), F.lit(0).cast("long").alias("iy"))
     folded = F.aggregate(

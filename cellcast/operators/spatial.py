@@ -77,10 +77,10 @@ def cell_adjacency(coords: DataFrame) -> DataFrame:
     probes = probes.select(
         "geohash",
         "len",
-        F.pmod(F.col("ix") + F.col("o.dx"), F.shiftleft(F.lit(1).cast("long"), F.col("xbits"))).alias("nx"),
+        F.pmod(F.col("ix") + F.col("o.dx"), F.pow(F.lit(2), F.col("xbits")).cast("long")).alias("nx"),
         (F.col("iy") + F.col("o.dy")).alias("ny"),
         "ybits",
-    ).where((F.col("ny") >= 0) & (F.col("ny") < F.shiftleft(F.lit(1).cast("long"), F.col("ybits"))))
+    ).where((F.col("ny") >= 0) & (F.col("ny") < F.pow(F.lit(2), F.col("ybits")).cast("long")))
     targets = valid.select(
         F.col("geohash").alias("neighbour"),
         F.col("len").alias("t_len"),

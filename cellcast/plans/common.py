@@ -78,3 +78,7 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def valid_requests(req: DataFrame) -> DataFrame:
     return req.where(F.col("clock_valid"))
+
+
+def history_slice_of(panel_df: DataFrame, day: int = HISTORY_DAY) -> DataFrame:
+    return history_slice(panel_df, day)
