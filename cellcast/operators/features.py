@@ -10,7 +10,7 @@ tables grow with the map and are left to adaptive execution.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from cellcast.operators import history as hs
 from cellcast.operators import profile as pf
 from cellcast.operators import seasonal as ss
 from cellcast.operators import spatial as sp
+from cellcast.session import materialize
 
 # The 54 model features, in model order.
 FEATURES = [
@@ -167,6 +168,12 @@ def fit_summaries(
     )
 
 
+def materialized(s: HistorySummaries) -> HistorySummaries:
+    """The same summaries written to the checkpoint folder once, so that every consumer
+    reads the small tables instead of re-running the history plan."""
+    return HistorySummaries(**{f.name: materialize(getattr(s, f.name)) for f in fields(s)})
+
+
 def apply_summaries(rows: DataFrame, s: HistorySummaries) -> DataFrame:
     """Attach the 50 non-lag features to rows with geohash, day, hour, minute, time_bucket
     and the raw attributes. The row count is preserved."""
