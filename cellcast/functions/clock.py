@@ -16,9 +16,16 @@ SLOTS_PER_DAY = 24 * 60 // SLOT_MINUTES
 CLOCK_PATTERN = r"^([0-9]+):([0-9]+)(:[0-9]+)?$"
 
 
+_WHITE = "\t\n\r\f\u000b"
+
+
 def trim_space(c: Column) -> Column:
-    """Strip leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    """Strip leading and trailing white space (spaces, tabs, line breaks).
+
+    Other white space characters are mapped to spaces first, so a cheap ``trim`` does the
+    work of a regular expression.
+    """
+    return F.trim(F.translate(c, _WHITE, " " * len(_WHITE)))
 
 
 def normalize_cell(c: Column) -> Column:
@@ -27,12 +34,16 @@ def normalize_cell(c: Column) -> Column:
 
 
 def parse_clock(clock: Column) -> dict[str, Column]:
-    """Return ``hour``, ``minute``, ``time_bucket`` and ``valid`` expressions for a clock."""
+    """Return ``hour``, ``minute``, ``time_bucket`` and ``valid`` expressions for a clock.
+
+    One anchored pattern check decides the shape; hour and minute come from a split and an
+    integer cast, which keeps the expression cheap when Catalyst inlines it.
+    """
     text = trim_space(clock)
-    matches = text.rlike(CLOCK_PATTERN)
-    h = F.when(matches, F.regexp_extract(text, CLOCK_PATTERN, 1).try_cast("int"))
-    m = F.when(matches, F.regexp_extract(text, CLOCK_PATTERN, 2).try_cast("int"))
-    valid = F.coalesce(h.between(0, 23) & m.between(0, 59), F.lit(False))
+    parts = F.split(text, ":")
+    h = F.try_element_at(parts, F.lit(1)).try_cast("int")
+    m = F.try_element_at(parts, F.lit(2)).try_cast("int")
+    valid = F.coalesce(text.rlike(CLOCK_PATTERN) & h.between(0, 23) & m.between(0, 59), F.lit(False))
     hour = F.when(valid, h)
     minute = F.when(valid, m)
     bucket = F.when(valid, h * (60 // SLOT_MINUTES) + F.floor(m / SLOT_MINUTES).cast("int"))

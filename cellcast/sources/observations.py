@@ -91,13 +91,14 @@ def classify_readings(raw: DataFrame) -> DataFrame:
 def clean_panel(raw: DataFrame) -> DataFrame:
     """The clean labelled panel: one row per accepted ``row_id``.
 
-    Replays are exact copies, so keeping any one copy per ``row_id`` is order independent.
-    The de-duplication shuffles on ``row_id`` only, which spreads evenly even when one cell
-    holds a large share of the feed.
+    Replays are exact copies of their original (every column equal), so a hash
+    ``distinct`` keeps one per ``row_id`` independently of order. Its shuffle is keyed by
+    the whole row, which includes ``row_id``, so it spreads evenly even when one cell holds
+    a large share of the feed.
     """
     checked = classify_readings(raw)
     accepted = checked.where(F.col("reject_reason").isNull()).select(*PANEL_COLUMNS)
-    return accepted.dropDuplicates(["row_id"])
+    return accepted.distinct()
 
 
 def load_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +141,7 @@ def ingest_observations_job(
     rejected = checked.where(F.col("reject_reason").isNotNull())
     rejected.write.mode("overwrite").parquet(quarantine_path)
     accepted = checked.where(F.col("reject_reason").isNull()).select(*PANEL_COLUMNS)
-    accepted.dropDuplicates(["row_id"]).write.mode("overwrite").partitionBy("day").parquet(
+    accepted.distinct().write.mode("overwrite").partitionBy("day").parquet(
         panel_path
     )
     counts = checked.agg(
