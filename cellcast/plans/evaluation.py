@@ -537,3 +537,30 @@ def write_submission(spark: SparkSession, data_dir: str, run_id: str = "nightly_
     f = table(spark, data_dir, "forecasts").where(F.col("run_id") == run_id)
     paths = write_submission_file(f, table(spark, data_dir, "requests"), scratch_path(spark, "submission"))
     return read_submission(spark, paths["submission"]).orderBy("Index")
+
+
+FORECAST_RUN_REPORT_SQL = (
+    "SELECT v.run_id, v.n_rows, v.valid, v.n_missing, v.n_unknown, v.n_duplicated, v.n_null, "
+    "v.n_out_of_range, m.mean_demand, s.n_matched, s.score FROM ("
+    + VALIDATE_PREDICTIONS_SQL
+    + ") v JOIN ("
+    + PREDICTION_SUMMARY_SQL
+    + ") m USING (run_id) JOIN ("
+    + SCORE_AGAINST_LABELS_SQL
+    + ") s USING (run_id)"
+)
+
+
+def forecast_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per forecast run: contract checks, size, mean and score against actuals,
+    so a run can be gated before it is published."""
+    f = table(spark, data_dir, "forecasts")
+    checks = validate_runs(f, table(spark, data_dir, "requests"))
+    means = summarise_predictions(f).select("run_id", "mean_demand")
+    truth = truth_table(table(spark, data_dir, "actuals"))
+    scores = score_runs(f, requests(spark, data_dir), truth).select("run_id", "n_matched", "score")
+    out = checks.join(means, "run_id").join(scores, "run_id")
+    return out.select(
+        "run_id", "n_rows", "valid", "n_missing", "n_unknown", "n_duplicated", "n_null",
+        "n_out_of_range", "mean_demand", "n_matched", "score",
+    )

@@ -286,3 +286,36 @@ def approx_distinct_cells(spark: SparkSession, data_dir: str, rsd: float = 0.01)
 
 def raw_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table(spark, data_dir, name)
+
+
+SLOT_COVERAGE_SQL = with_views(
+    """, S AS (SELECT day, geohash, time_bucket, count(*) AS n FROM P GROUP BY 1, 2, 3)
+SELECT day, count(DISTINCT geohash) AS n_cells, count(*) AS n_slots,
+  count(*) / (count(DISTINCT geohash) * 96.0) AS coverage,
+  count(*) FILTER (WHERE n > 1) AS n_repeated_slots, CAST(sum(n) AS BIGINT) AS n_rows
+FROM S GROUP BY day"""
+)
+
+
+def slot_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: active cells, filled (cell, slot) pairs, the share of the 96 slots of active
+    cells that are filled, slots with repeated readings, and readings. A data-quality view
+    of the gaps and repeated keys every summary has to live with."""
+    slots = panel(spark, data_dir).groupBy("day", "geohash", "time_bucket").agg(F.count("*").alias("_n"))
+    per_cell = slots.groupBy("day", "geohash").agg(
+        F.count("*").alias("_s"), F.count_if(F.col("_n") > 1).alias("_r"), F.sum("_n").alias("_rows")
+    )
+    g = per_cell.groupBy("day").agg(
+        F.count("*").alias("n_cells"),
+        F.sum("_s").alias("n_slots"),
+        F.sum("_r").alias("n_repeated_slots"),
+        F.sum("_rows").alias("n_rows"),
+    )
+    return g.select(
+        "day",
+        "n_cells",
+        "n_slots",
+        (F.col("n_slots") / (F.col("n_cells") * 96.0)).alias("coverage"),
+        "n_repeated_slots",
+        "n_rows",
+    )

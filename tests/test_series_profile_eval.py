@@ -107,3 +107,12 @@ def test_residual_target(spark, small_dir):
     train = sr.drop_warmup_rows(spark, small_dir).toPandas()
     assert sorted(got.row_id) == sorted(train.row_id)
     assert got.prior.notna().all()
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_own_reports_match_sql(spark, request, which):
+    from cellcast.plans import summaries as sm
+
+    d = request.getfixturevalue(which)
+    assert_same(ev.forecast_run_report(spark, d), duck(d, ev.FORECAST_RUN_REPORT_SQL), ["run_id"], tol=1e-8)
+    assert_same(sm.slot_coverage(spark, d), duck(d, sm.SLOT_COVERAGE_SQL), ["day"])
