@@ -7,6 +7,9 @@ by the jobs that need them (the forecast reuses the members' fits).
 
 from __future__ import annotations
 
+import threading
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.feature import VectorSlicer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,12 +26,24 @@ from cellcast.plans.series import target_encode_cells, training_rows
 from cellcast.session import materialize, scratch_path
 
 _MEMO: dict = {}
+_LOCKS: dict = {}
+_GUARD = threading.Lock()
 
 
 def _key(spark: SparkSession, *parts):
     return (spark.sparkContext.applicationId, *parts)
 
 
+def _memo(key, build):
+    """Value of ``build()`` computed once per key, also when several threads ask at once."""
+    with _GUARD:
+        lock = _LOCKS.setdefault(key, threading.Lock())
+    with lock:
+        if key not in _MEMO:
+            _MEMO[key] = build()
+    return _MEMO[key]
+
+
 def frames(
     spark: SparkSession,
     data_dir: str,
@@ -38,28 +53,26 @@ def frames(
     with_encoding: bool = False,
 ) -> fc.ForecastFrames:
     """Materialised training and request frames for ``data_dir`` (built once per app)."""
-    key = _key(spark, "frames", data_dir, history_day, rank, features, with_encoding)
-    if key not in _MEMO:
+    def build():
         p = panel(spark, data_dir)
         r = requests(spark, data_dir)
         extra = None
         if with_encoding:
             enc = target_encode_cells(training_rows(spark, data_dir, history_day), r)
             extra = {"te_cell": enc}
-        _MEMO[key] = fc.build_frames(
-            p, r, history_day, rank, features=list(features) if features else None, extra=extra
-        )
-    return _MEMO[key]
+        return fc.build_frames(p, r, history_day, rank, features=list(features) if features else None, extra=extra)
+
+    return _memo(_key(spark, "frames", data_dir, history_day, rank, features, with_encoding), build)
 
 
 def tree_count(spark: SparkSession, data_dir: str, history_day: int = HISTORY_DAY) -> dict:
     """Tree count chosen on a fit-on-history-day, score-on-next-day probe (at least 120)."""
-    key = _key(spark, "trees", data_dir, history_day)
-    if key not in _MEMO:
+    def build():
         fr = frames(spark, data_dir, history_day)
         fit, hold = fc.holdout_parts(fr.train, history_day)
-        _MEMO[key] = ln.select_tree_count(fit, hold)
-    return _MEMO[key]
+        return ln.select_tree_count(fit, hold)
+
+    return _memo(_key(spark, "trees", data_dir, history_day), build)
 
 
 # --- features ------------------------------------------------------------------------------
@@ -103,16 +116,21 @@ def select_tree_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def member_predictions(
     spark: SparkSession, data_dir: str, name: str, history_day: int = HISTORY_DAY
 ) -> DataFrame:
-    """(row_id, prof0, correction) of one member, fitted once per app and data folder."""
-    key = _key(spark, "member", data_dir, name, history_day)
-    if key not in _MEMO:
-        with_enc = name == "categorical_gbt"
-        fr = frames(spark, data_dir, history_day, with_encoding=with_enc)
-        n = tree_count(spark, data_dir, history_day)["n_trees"]
+    """(row_id, prof0, correction) of one member, fitted once per app and data folder.
+
+    Members with their own tree budget (histogram booster, forest) do not wait for the
+    tree-count probe.
+    """
+
+    def build():
+        fr = frames(spark, data_dir, history_day, with_encoding=name == "categorical_gbt")
+        tuned = ln.MEMBERS[name].tuned_trees
+        n = tree_count(spark, data_dir, history_day)["n_trees"] if tuned else ln.DEFAULT_TREES
         models = ln.fit_member(name, fr.train, n)
         pred = ln.predict_member(models, fr.requests.select("row_id", "prof0", "features"))
-        _MEMO[key] = materialize(pred.select("row_id", "prof0", "correction"))
-    return _MEMO[key]
+        return materialize(pred.select("row_id", "prof0", "correction"))
+
+    return _memo(_key(spark, "member", data_dir, name, history_day), build)
 
 
 def _member_job(name: str):
@@ -154,10 +172,19 @@ def forecast_predictions(
     members: tuple[str, ...] = tuple(ln.BLEND_MEMBERS),
     weights: tuple[float, ...] = BLEND_WEIGHTS,
 ) -> DataFrame:
-    """(row_id, demand): profile + blended member corrections, clipped to [0, 1]."""
+    """(row_id, demand): profile + blended member corrections, clipped to [0, 1].
+
+    The members are fitted concurrently: the frames are built once, then every member's
+    fit is submitted from its own driver thread, so the untuned members and the tree-count
+    probe overlap and the tuned members follow as soon as the count is known.
+    """
+    frames(spark, data_dir, history_day, with_encoding="categorical_gbt" in members)
+    frames(spark, data_dir, history_day)
+    with ThreadPoolExecutor(max_workers=len(members)) as pool:
+        fitted = list(pool.map(lambda name: member_predictions(spark, data_dir, name, history_day), members))
     out = None
-    for name in members:
-        m = member_predictions(spark, data_dir, name, history_day).withColumnRenamed("correction", name)
+    for name, pred in zip(members, fitted):
+        m = pred.withColumnRenamed("correction", name)
         out = m if out is None else out.join(m.drop("prof0"), "row_id")
     return fc.blend_forecast(out, list(members), weights)
 
