@@ -7,12 +7,15 @@ the map, not with the number of readings. The universe is a distinct union: a sh
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellcast.functions import geohash as gh
+from cellcast.session import materialize
 
 N_CLUSTERS = 40
 KMEANS_STARTS = 10
@@ -147,20 +150,22 @@ def spatial_clusters(
     convergence (tol 0), so each cell's centroid is its nearest. Centroids are recomputed as
     member means and clusters are numbered by ascending (centroid_lat, centroid_lon).
     """
-    pts = coords.select("geohash", "lat", "lon")
+    # one row per cell; written once so the starts do not each re-run the universe plan
+    pts = materialize(coords.select("geohash", "lat", "lon"))
     n_points = pts.select("lat", "lon").distinct().count()
     k_eff = max(1, min(k, n_points))
     feats = VectorAssembler(inputCols=["lat", "lon"], outputCol="features").transform(pts)
-    best = None
     if k_eff == 1:
         assigned = pts.withColumn("_c", F.lit(0))
     else:
-        for i in range(starts):
+        # the starts are independent fits, submitted as concurrent jobs
+        def fit(i):
             model = KMeans(k=k_eff, seed=seed + i, maxIter=300, tol=0.0).fit(feats)
-            cost = model.summary.trainingCost
-            if best is None or cost < best[0]:
-                best = (cost, model)
-        assigned = best[1].transform(feats).select(
+            return model.summary.trainingCost, i, model
+
+        with ThreadPoolExecutor(max_workers=min(starts, 8)) as pool:
+            best = min(pool.map(fit, range(starts)), key=lambda r: (r[0], r[1]))
+        assigned = best[2].transform(feats).select(
             "geohash", "lat", "lon", F.col("prediction").alias("_c")
         )
     cents = assigned.groupBy("_c").agg(
