@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cellcast.operators import features as ft
 from cellcast.operators import forecasting as fc
 from cellcast.operators import learners as ln
+from cellcast.operators import spatial as sp
 from cellcast.operators.history import HISTORY_DAY
 from cellcast.operators.profile import RANK
 from cellcast.plans.common import panel, requests, table
@@ -44,6 +45,18 @@ def _memo(key, build):
     return _MEMO[key]
 
 
+def clusters(spark: SparkSession, data_dir: str, history_day: int = HISTORY_DAY) -> DataFrame:
+    """(geohash, cluster) of every universe cell by k-means on the cell centres, written
+    once per app; the forecast's ``cluster`` feature and cluster means use it."""
+
+    def build():
+        universe = sp.cell_universe(panel(spark, data_dir), requests(spark, data_dir), history_day)
+        km = sp.spatial_clusters(sp.cell_coordinates(universe))
+        return materialize(km.select("geohash", "cluster"))
+
+    return _memo(_key(spark, "clusters", data_dir, history_day), build)
+
+
 def frames(
     spark: SparkSession,
     data_dir: str,
@@ -60,7 +73,15 @@ def frames(
         if with_encoding:
             enc = target_encode_cells(training_rows(spark, data_dir, history_day), r)
             extra = {"te_cell": enc}
-        return fc.build_frames(p, r, history_day, rank, features=list(features) if features else None, extra=extra)
+        return fc.build_frames(
+            p,
+            r,
+            history_day,
+            rank,
+            clusters=clusters(spark, data_dir, history_day),
+            features=list(features) if features else None,
+            extra=extra,
+        )
 
     return _memo(_key(spark, "frames", data_dir, history_day, rank, features, with_encoding), build)
 
@@ -82,7 +103,7 @@ def build_features(spark: SparkSession, data_dir: str, history_day: int = HISTOR
     """Training readings and requests with the same 50 named non-lag features."""
     p = panel(spark, data_dir)
     r = requests(spark, data_dir)
-    train, reqs = fc.build_rows(p, r, history_day)
+    train, reqs = fc.build_rows(p, r, history_day, clusters=clusters(spark, data_dir, history_day))
     cols = ["row_id", "kind", "geohash", "day", *ft.NON_LAG_FEATURES]
     return train.withColumn("kind", F.lit("train")).select(*cols).unionByName(
         reqs.withColumn("kind", F.lit("request")).select(*cols)
@@ -94,7 +115,7 @@ def feature_matrix(spark: SparkSession, data_dir: str, history_day: int = HISTOR
     null, NaN and infinite values are 0."""
     p = panel(spark, data_dir)
     r = requests(spark, data_dir)
-    train, reqs = fc.build_rows(p, r, history_day)
+    train, reqs = fc.build_rows(p, r, history_day, clusters=clusters(spark, data_dir, history_day))
     cols = {f: F.col(f).cast("float") for f in ft.FEATURES}
     t = ln.feature_columns(train, ft.FEATURES).withColumns(cols).withColumn("kind", F.lit("train"))
     q = ln.feature_columns(reqs, ft.FEATURES).withColumns(cols).withColumn("kind", F.lit("request"))
