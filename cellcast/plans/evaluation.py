@@ -564,3 +564,65 @@ def forecast_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "run_id", "n_rows", "valid", "n_missing", "n_unknown", "n_duplicated", "n_null",
         "n_out_of_range", "mean_demand", "n_matched", "score",
     )
+
+
+HORIZON_ERROR_REPORT_SQL = with_views(
+    _TRUTH_VIEW
+    + """, PR AS (SELECT run_id, row_id, avg(demand) FILTER (WHERE demand IS NOT NULL AND NOT isnan(demand)) AS p
+  FROM forecasts GROUP BY 1, 2),
+C AS (SELECT day, max(time_bucket) AS cutoff FROM P GROUP BY 1),
+X AS (SELECT PR.run_id, R.time_bucket - C.cutoff AS horizon, PR.p, A.truth
+  FROM PR JOIN R ON R.row_id = PR.row_id
+  LEFT JOIN C ON C.day = R.day
+  JOIN A ON A.geohash = R.geohash AND A.day = R.day AND A.time_bucket = R.time_bucket
+  WHERE PR.p IS NOT NULL),
+M AS (SELECT run_id, horizon, avg(truth) AS mt FROM X GROUP BY 1, 2),
+G AS (SELECT run_id, horizon, count(*) AS n, avg(truth - p) AS me, sqrt(avg((truth - p) * (truth - p))) AS rmse,
+  sum((truth - p) * (truth - p)) AS sse, sum((truth - mt) * (truth - mt)) AS sst
+  FROM X JOIN M USING (run_id, horizon) GROUP BY 1, 2)
+SELECT run_id, horizon, n AS n_matched, me AS mean_error, rmse, """
+    + _score_sql("sse", "sst", "n")
+    + " AS score FROM G"
+)
+
+
+def horizon_errors(forecasts: DataFrame, reqs: DataFrame, truth: DataFrame, p: DataFrame) -> DataFrame:
+    """Per run and horizon: matched pairs, mean error (truth - prediction), RMSE and score.
+
+    The horizon of a request is its slot minus the last slot the panel holds for its day
+    (the feed's cutoff when the forecast was made); null when the panel has no reading of
+    that day. A prediction is the mean of the run's valid values for its row_id; only
+    requests with measured demand count.
+    """
+    d = F.col("demand")
+    preds = forecasts.where(valid_number(d)).groupBy("run_id", "row_id").agg(F.avg("demand").alias("pred"))
+    cutoff = p.groupBy("day").agg(F.max("time_bucket").alias("_cutoff"))
+    # one row per day of the panel: the calendar, not the feed, bounds its size
+    req = reqs.select("row_id", "geohash", "day", "time_bucket").join(F.broadcast(cutoff), "day", "left")
+    x = (
+        preds.join(req, "row_id")
+        .join(truth, ["geohash", "day", "time_bucket"])
+        .withColumn("horizon", F.col("time_bucket") - F.col("_cutoff"))
+    )
+    err = F.col("truth") - F.col("pred")
+    g = x.groupBy("run_id", "horizon").agg(
+        F.avg(err).alias("mean_error"),
+        F.sqrt(F.avg(err * err)).alias("rmse"),
+        *score_aggregates(F.col("truth"), F.col("pred")),
+    )
+    return g.select(
+        "run_id",
+        "horizon",
+        F.col("n_pairs").alias("n_matched"),
+        "mean_error",
+        "rmse",
+        score_from(F.col("_sse"), F.col("_sst"), F.col("n_pairs")).alias("score"),
+    )
+
+
+def horizon_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How accuracy decays with the horizon: every forecast run scored per slots-ahead."""
+    truth = truth_table(table(spark, data_dir, "actuals"))
+    return horizon_errors(
+        table(spark, data_dir, "forecasts"), requests(spark, data_dir), truth, panel(spark, data_dir)
+    )
