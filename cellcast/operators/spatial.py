@@ -217,3 +217,20 @@ def spatial_kernel_prior(
         F.count("*").cast("int").alias("n_cells"),
         (F.sum(F.col("w") * F.col("p")) / F.sum("w")).alias("smoothed"),
     )
+
+
+def cluster_profile(slot_means: DataFrame, clusters: DataFrame) -> DataFrame:
+    """(cluster, time_bucket, n_cells, mean_demand): the mean daily curve of each cluster.
+
+    ``slot_means`` holds one history mean per (geohash, time_bucket) and ``clusters`` maps
+    geohash -> cluster. Each cell with a reading at a slot weighs once, however many
+    readings it has, so a busy cell does not dominate its cluster's template; slots where
+    no cell of the cluster has a reading have no row. The input is already one row per
+    cell and slot, so the grouping is bounded by cells x 96 whatever the feed's skew.
+    """
+    j = slot_means.select("geohash", "time_bucket", "mean_demand").join(
+        clusters.select("geohash", "cluster"), "geohash"
+    )
+    return j.groupBy("cluster", "time_bucket").agg(
+        F.count("*").cast("int").alias("n_cells"), F.avg("mean_demand").alias("mean_demand")
+    )

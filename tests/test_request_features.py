@@ -117,3 +117,37 @@ def test_clusters_fixed_point(spark, small_dir):
         own = (lat - r.centroid_lat) ** 2 + (lon - r.centroid_lon) ** 2
         best = min((lat - a) ** 2 + (lon - b) ** 2 for a, b in cents.values())
         assert own <= best + 1e-9
+
+
+def test_cluster_profile_small_rows(spark):
+    from cellcast.operators import spatial as sp
+
+    slot_means = spark.createDataFrame(
+        [("a", 0, 2, 0.2), ("b", 0, 7, 0.4), ("c", 0, 1, 0.9), ("a", 5, 1, None), ("b", 5, 3, 0.5), ("z", 0, 1, 1.0)],
+        "geohash STRING, time_bucket INT, n LONG, mean_demand DOUBLE",
+    )
+    # cell z has no cluster and is left out; a null slot mean counts as a cell but not in the mean
+    clusters = spark.createDataFrame([("a", 0), ("b", 0), ("c", 1)], "geohash STRING, cluster INT")
+    got = {(r.cluster, r.time_bucket): (r.n_cells, r.mean_demand) for r in sp.cluster_profile(slot_means, clusters).collect()}
+    assert set(got) == {(0, 0), (1, 0), (0, 5)}
+    assert got[(0, 0)][0] == 2 and abs(got[(0, 0)][1] - 0.3) < 1e-12
+    assert got[(1, 0)] == (1, 0.9)
+    assert got[(0, 5)][0] == 2 and abs(got[(0, 5)][1] - 0.5) < 1e-12
+
+
+def test_cluster_profile_brute_force(spark, small_dir):
+    from cellcast.operators import spatial as sp
+    from cellcast.operators.history import cell_bucket_mean
+    from cellcast.plans.common import history, with_views
+
+    clusters = spark.createDataFrame(sj.spatial_clusters(spark, small_dir).select("geohash", "cluster").toPandas())
+    got = sp.cluster_profile(cell_bucket_mean(history(spark, small_dir)), clusters)
+    slots = duck(small_dir, with_views("SELECT geohash, time_bucket, avg(demand) AS m FROM H GROUP BY 1, 2"))
+    j = slots.merge(clusters.toPandas(), on="geohash")
+    exp = (
+        j.groupby(["cluster", "time_bucket"])
+        .agg(n_cells=("m", "size"), mean_demand=("m", "mean"))
+        .reset_index()
+        .astype({"cluster": "int32", "time_bucket": "int32", "n_cells": "int32"})
+    )
+    assert_same(got, exp, ["cluster", "time_bucket"], tol=1e-9)
