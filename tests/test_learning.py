@@ -29,7 +29,7 @@ def test_build_features_same_columns_both_kinds(spark, small_dir):
     assert kinds == {"train", "request"}
 
 
-def test_forecast_contract_and_floor(spark, small_dir):
+def test_forecast_output_and_quality_floor(spark, small_dir):
     fc = lj.forecast(spark, small_dir).cache()
     reqs = requests(spark, small_dir)
     valid = reqs.where("clock_valid")
