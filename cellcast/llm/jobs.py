@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 
 from cellcast.llm.decontamination import leaked_items
 from cellcast.llm.exact_dedup import exact_duplicates
+from cellcast.llm.language_model import score_texts
 from cellcast.llm.line_runs import drop_repeated_lines
 from cellcast.llm.mixing import mix_sources
 from cellcast.llm.ngram_join import near_duplicates
+from cellcast.llm.private_data import KINDS, sanitise, span_count, span_names
 from cellcast.llm.secrets import scan_secrets
 from cellcast.llm.toxicity import fit_toxicity, score_toxicity
+from cellcast.llm.warc import assemble_captures, capture_index, read_records, write_captures
+from cellcast.session import scratch_path
 
 
 EXACT_DUPLICATE_GROUPS_SQL = """
@@ -71,3 +75,25 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold benchmark items, with the aligned stretch."""
     return leaked_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def capture_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page, read the archive back and list its captures."""
+    path = scratch_path(spark, "archive")
+    write_captures(_table(spark, data_dir, "pages"), path)
+    return capture_index(assemble_captures(read_records(spark, path, with_payload=False)))
+
+
+def private_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document."""
+    found = sanitise(_table(spark, data_dir, "documents"))
+    known = F.filter("spans", lambda x: x["kind"] < 4)
+    counts = [span_count(F.col("spans"), kind).alias(f"n_{kind}") for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(span_names(known), 256).alias("base_sha256"), span_names(F.col("spans")).alias("spans"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document; one in seven, by id hash, is not learnt from."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    scores = score_texts(_table(spark, data_dir, "documents"), ~held_out)
+    return scores.withColumn("held_out", held_out)

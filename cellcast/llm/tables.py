@@ -52,3 +52,14 @@ def apart(per_key: DataFrame) -> DataFrame:
 def word_count(text: Column) -> Column:
     """Number of words; a null text has none."""
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint")
+
+
+def without_ids(docs: DataFrame, id_col: str, ids: DataFrame) -> DataFrame:
+    """The rows whose id is not in ``ids`` (same column name); rows with a null id stay.
+
+    Rows in a hash bucket without any of the ids pass at once, so only few texts are shuffled.
+    """
+    hit = bucket_filter(ids, F.col(id_col)).withColumn("_near", F.lit(True))
+    marked = docs.withColumn("_bucket", key_bucket(F.col(id_col))).join(hit, "_bucket", "left")
+    clean = marked.where("_near is null").select(*docs.columns)
+    return clean.unionAll(marked.where("_near").join(ids.select(id_col), id_col, "left_anti").select(*docs.columns))

@@ -15,15 +15,18 @@ from cellcast.llm.words import mix, word_hashes
 _PAIR, _SKIP = np.uint64(0xA24BAED4963EE407), np.uint64(0x9FB21C651E98DF25)
 
 
+STEM_BYTES = (4, 5, 6)  # inflected forms share these beginnings
+
+
 class Fit(NamedTuple):
     """Settings of the fit. ``max_rows`` bounds the labelled texts that one task learns from."""
 
     max_rows: int = 20_000
     bits: int = 20
-    epochs: int = 4
-    alpha: float = 0.3
+    epochs: int = 3
+    alpha: float = 1.0
     beta: float = 1.0
-    l1: float = 0.6
+    l1: float = 6.0
     l2: float = 1.0
 
 
@@ -35,15 +38,22 @@ class Weights(NamedTuple):
     intercept: float
 
 
-def text_features(words: np.ndarray, bits: int) -> np.ndarray:
-    """Feature numbers of a text's words, word pairs and pairs with one word between them."""
+def text_features(words: np.ndarray, stems: list[np.ndarray], bits: int) -> np.ndarray:
+    """Feature numbers of a text's words and stems, word pairs, and pairs around one word."""
     mask = np.uint64((1 << bits) - 1)
-    pairs = [mix(words)]
+    found = [mix(words), *(mix(stem ^ np.uint64(k + 1)) for k, stem in enumerate(stems))]
     if len(words) > 1:
-        pairs.append(mix(words[:-1] * _PAIR + words[1:]))
+        found.append(mix(words[:-1] * _PAIR + words[1:]))
     if len(words) > 2:
-        pairs.append(mix(words[:-2] * _SKIP + words[2:]))
-    return (np.concatenate(pairs) & mask).astype(np.int64)
+        found.append(mix(words[:-2] * _SKIP + words[2:]))
+    return (np.concatenate(found) & mask).astype(np.int64)
+
+
+def _features(texts: pa.Array, bits: int) -> Iterator[tuple[int, np.ndarray]]:
+    """(row, feature numbers) of every text."""
+    for (first, bounds, words), *cut in zip(word_hashes(texts), *(word_hashes(texts, k) for k in STEM_BYTES), strict=True):
+        for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
+            yield first + i, text_features(words[a:b], [stem[a:b] for _, _, stem in cut], bits)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -78,10 +88,8 @@ def _train(fit: Fit) -> Callable:
         rows = []
         for batch in batches:
             keys, labels = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            for first, bounds, words in word_hashes(batch.column(2)):
-                for i in range(len(bounds) - 1):
-                    found = np.unique(text_features(words[bounds[i] : bounds[i + 1]], fit.bits))
-                    rows.append((keys[first + i], labels[first + i], np.append(found, 1 << fit.bits).astype(np.int32)))
+            for row, found in _features(batch.column(2), fit.bits):
+                rows.append((keys[row], labels[row], np.append(np.unique(found), 1 << fit.bits).astype(np.int32)))
         if rows:
             rows.sort(key=lambda r: (r[0], r[1]))  # the order of arrival may differ between runs
             model = _ftrl([(found, label) for _, label, found in rows], fit)
@@ -120,10 +128,8 @@ def score_toxicity(docs: DataFrame, model: Weights, text_col: str = "text", bits
         weight[shared.value.features] = shared.value.values
         for batch in batches:
             total = np.full(batch.num_rows, shared.value.intercept)
-            for first, bounds, words in word_hashes(batch.column(batch.schema.get_field_index(text_col))):
-                for i in range(len(bounds) - 1):
-                    found = text_features(words[bounds[i] : bounds[i + 1]], bits)
-                    total[first + i] += weight[np.unique(found[weight[found] != 0])].sum()
+            for row, found in _features(batch.column(batch.schema.get_field_index(text_col)), bits):
+                total[row] += weight[np.unique(found[weight[found] != 0])].sum()
             yield pa.record_batch([*batch.columns, pa.array(_sigmoid(total))], names=[*batch.schema.names, "score"])
 
     return docs.mapInArrow(run, docs.withColumn("score", F.lit(0.0)).schema)

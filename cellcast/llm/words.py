@@ -53,10 +53,11 @@ def _hash_spans(raw: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.nd
     return out
 
 
-def word_hashes(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def word_hashes(texts: pa.Array, cut: int | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield (first row, bounds, hashes) for successive runs of rows of about a megabyte.
 
-    The words of row ``first + i`` are ``hashes[bounds[i]:bounds[i + 1]]``.
+    The words of row ``first + i`` are ``hashes[bounds[i]:bounds[i + 1]]``. With ``cut``, only
+    the first so many bytes of a word count, which joins its inflected forms.
     """
     raw, at = text_buffers(texts)
     first = 0
@@ -72,7 +73,8 @@ def word_hashes(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         ends = word.copy()
         ends[:-1] &= ~word[1:] | begins[1:]
         start = np.flatnonzero(begins)
-        yield first, np.searchsorted(start, rows), _hash_spans(part, start, np.flatnonzero(ends) + 1 - start)
+        length = np.flatnonzero(ends) + 1 - start
+        yield first, np.searchsorted(start, rows), _hash_spans(part, start, length if cut is None else np.minimum(length, cut))
         first = last
 
 
