@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cellcast.llm import recurrent
 from cellcast.llm.tables import stored
-from cellcast.llm.words import signed, word_hashes
+from cellcast.llm.words import signed, small_batches, word_hashes
 
 END = np.uint64(0x5DEECE66D1234567)  # stands for the end of a text, counted as a token
 HEAD_WORDS = 1 << 20
@@ -58,7 +58,7 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches, 0):
         words, times = np.unique(_tokens(batch.column(0))[0], return_counts=True)
         yield pa.record_batch([pa.array(signed(words)), pa.array(times)], names=["word", "times"])
 
@@ -94,7 +94,7 @@ def _learn(vocabulary, every: int) -> Callable:
         params = recurrent.initial(known.symbol_counts())
         squares = {k: np.zeros_like(v) for k, v in params.items()}
         seen = 0
-        for batch in batches:
+        for batch in small_batches(batches, 0):
             words, bounds = _tokens(batch.column(0))
             cuts = _segments(bounds, words, every)
             if len(cuts):
@@ -138,7 +138,7 @@ def _score(vocabulary, params) -> Callable:
         lookup, model = _Lookup(known.words), params.value
         logs = np.append(np.log10(known.counts + 1.0), 0.0)
         key = TaskContext.get().partitionId() << 33
-        for batch in batches:
+        for batch in small_batches(batches, 1, 16 << 20):
             ids = batch.column(0)
             types[1] = ids.type
             words, bounds = _tokens(batch.column(1))

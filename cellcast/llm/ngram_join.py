@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from cellcast.llm.components import connected_components
 from cellcast.llm.tables import stored
-from cellcast.llm.words import mix, shingles, signed, word_hashes
+from cellcast.llm.words import mix, shingles, signed, small_batches, word_hashes
 
 BLOCK_ENTRIES = 2_000_000
 TILE_ROWS = 512
@@ -59,7 +59,7 @@ def _sets(texts: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray]]:
 
 def _catalog(width: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             rows, sizes, distinct = [], [], {}
             for row, cols in _sets(batch.column(1), width):
                 rows.append(row)
@@ -81,7 +81,7 @@ def _column_blocks(width: int, blocks: int, heavy) -> Callable:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = heavy.value
-        for batch in batches:
+        for batch in small_batches(batches, 0):
             distinct = {row: cols for row, cols in _sets(batch.column(0), width) if len(cols)}
             if not distinct:
                 continue

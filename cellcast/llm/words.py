@@ -39,6 +39,20 @@ def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[at[0] : at[-1]], at - at[0]
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], text_column: int, text_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds about ``text_bytes`` of text, or a single longer one.
+
+    What a task computes for all texts of a batch at once then has a bounded size.
+    """
+    for batch in batches:
+        _, at = text_buffers(batch.column(text_column))
+        first = 0
+        while first < batch.num_rows:
+            last = max(first + 1, int(np.searchsorted(at, at[first] + text_bytes, side="right")) - 1)
+            yield batch.slice(first, last - first)
+            first = last
+
+
 def _hash_spans(raw: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
     """Hash the byte spans, eight bytes a step; only longer spans take part in later steps."""
     padded = np.concatenate([raw, np.zeros(8, dtype=np.uint8)])
