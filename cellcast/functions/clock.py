@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+FEED_EPOCH = "2025-01-01 00:00:00"
+
 SLOT_MINUTES = 15
 SLOTS_PER_DAY = 24 * 60 // SLOT_MINUTES
 
@@ -50,14 +52,7 @@ def parse_clock(clock: Column) -> dict[str, Column]:
     return {"hour": hour, "minute": minute, "time_bucket": bucket, "valid": valid}
 
 
-def with_clock(df, clock_col: str = "clock"):
-    """Add hour, minute, time_bucket and clock_valid columns parsed from ``clock_col``."""
-    parts = parse_clock(F.col(clock_col))
-    return df.withColumns(
-        {
-            "hour": parts["hour"],
-            "minute": parts["minute"],
-            "time_bucket": parts["time_bucket"],
-            "clock_valid": parts["valid"],
-        }
-    )
+def slot_end(day, bucket):
+    """End of a slot as a timestamp: day 1 starts at ``FEED_EPOCH``, in UTC in any session."""
+    start = F.to_timestamp(F.lit(f"{FEED_EPOCH}+00:00"))
+    return start + F.make_dt_interval(day - 1, F.lit(0), (bucket + 1) * 15, F.lit(0))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 # The standard geohash base-32 alphabet, in digit order.
 BASE32 = "0123456789bcdefghjkmnpqrstuvwxyz"
-MAX_LENGTH = 12
+MAX_LENGTH = 24  # the row and column index of a cell then just fit 64-bit integers
 
 
 def digit_codes(cell: Column) -> Column:

@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cellcast.session import materialize
+
 
 def _local_pass(key: str, value: str | None, n_lags: int):
     def run(batches):
@@ -152,7 +154,9 @@ def ordered_sequence(
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [key, *order]
-    ranged = df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
+    # Both passes below must see the same partitions, so the ranges are fixed in storage: a
+    # second range shuffle may sample other bounds.
+    ranged = materialize(df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols))
 
     key_type = df.schema[key].dataType
     local_fields = list(df.schema.fields) + [

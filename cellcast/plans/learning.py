@@ -24,15 +24,20 @@ from cellcast.plans.common import panel, requests, table
 from cellcast.plans.evaluation import BLEND_WEIGHTS, SIX_MEMBER_WEIGHTS, score_runs
 from cellcast.plans.profile import truth_table
 from cellcast.plans.series import target_encode_cells, training_rows
-from cellcast.session import materialize, scratch_path
+from cellcast.session import materialize
 
 _MEMO: dict = {}
 _LOCKS: dict = {}
 _GUARD = threading.Lock()
 
 
-def _key(spark: SparkSession, *parts):
-    return (spark.sparkContext.applicationId, *parts)
+def _key(spark: SparkSession, what: str, data_dir: str, *parts):
+    """Names a result by the state of its input files, so changed data are fitted anew."""
+    state = []
+    for name in ("observations", "requests"):
+        files = table(spark, data_dir, name).select("_metadata.file_path", "_metadata.file_modification_time", "_metadata.file_size")
+        state.append(tuple(files.agg(F.bit_xor(F.xxhash64(*files.columns)), F.count("*")).first()))
+    return (spark.sparkContext.applicationId, what, data_dir, *state, *parts)
 
 
 def _memo(key, build):
@@ -86,14 +91,20 @@ def frames(
     return _memo(_key(spark, "frames", data_dir, history_day, rank, features, with_encoding), build)
 
 
-def tree_count(spark: SparkSession, data_dir: str, history_day: int = HISTORY_DAY) -> dict:
+def tree_count(
+    spark: SparkSession,
+    data_dir: str,
+    history_day: int = HISTORY_DAY,
+    rank: int = RANK,
+    features: tuple[str, ...] | None = None,
+) -> dict:
     """Tree count chosen on a fit-on-history-day, score-on-next-day probe (at least 120)."""
     def build():
-        fr = frames(spark, data_dir, history_day)
+        fr = frames(spark, data_dir, history_day, rank, features)
         fit, hold = fc.holdout_parts(fr.train, history_day)
         return ln.select_tree_count(fit, hold)
 
-    return _memo(_key(spark, "trees", data_dir, history_day), build)
+    return _memo(_key(spark, "trees", data_dir, history_day, rank, features), build)
 
 
 # --- features ------------------------------------------------------------------------------
@@ -135,7 +146,12 @@ def select_tree_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def member_predictions(
-    spark: SparkSession, data_dir: str, name: str, history_day: int = HISTORY_DAY
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    history_day: int = HISTORY_DAY,
+    rank: int = RANK,
+    features: tuple[str, ...] | None = None,
 ) -> DataFrame:
     """(row_id, prof0, correction) of one member, fitted once per app and data folder.
 
@@ -144,14 +160,14 @@ def member_predictions(
     """
 
     def build():
-        fr = frames(spark, data_dir, history_day, with_encoding=name == "categorical_gbt")
+        fr = frames(spark, data_dir, history_day, rank, features, with_encoding=name == "categorical_gbt")
         tuned = ln.MEMBERS[name].tuned_trees
-        n = tree_count(spark, data_dir, history_day)["n_trees"] if tuned else ln.DEFAULT_TREES
+        n = tree_count(spark, data_dir, history_day, rank, features)["n_trees"] if tuned else ln.DEFAULT_TREES
         models = ln.fit_member(name, fr.train, n)
         pred = ln.predict_member(models, fr.requests.select("row_id", "prof0", "features"))
         return materialize(pred.select("row_id", "prof0", "correction"))
 
-    return _memo(_key(spark, "member", data_dir, name, history_day), build)
+    return _memo(_key(spark, "member", data_dir, name, history_day, rank, features), build)
 
 
 def _member_job(name: str):
@@ -183,6 +199,9 @@ def recency_weighted_fit(
     return ln.predict_member(models, fr.requests.select("row_id", "features")).select("row_id", "correction")
 
 
+NO_SAME_SLOT = tuple(f for f in ft.FEATURES if f not in ft.SAME_SLOT_FEATURES)
+
+
 # --- forecast ------------------------------------------------------------------------------
 
 
@@ -192,17 +211,22 @@ def forecast_predictions(
     history_day: int = HISTORY_DAY,
     members: tuple[str, ...] = tuple(ln.BLEND_MEMBERS),
     weights: tuple[float, ...] = BLEND_WEIGHTS,
+    rank: int = RANK,
+    features: tuple[str, ...] | None = None,
 ) -> DataFrame:
     """(row_id, demand): profile + blended member corrections, clipped to [0, 1].
 
+    ``rank`` is that of the profile; ``features`` (default: all) are what the members see, for
+    example ``NO_SAME_SLOT``.
+
     The members are fitted concurrently: the frames are built once, then every member's
     fit is submitted from its own driver thread, so the untuned members and the tree-count
     probe overlap and the tuned members follow as soon as the count is known.
     """
-    frames(spark, data_dir, history_day, with_encoding="categorical_gbt" in members)
-    frames(spark, data_dir, history_day)
+    frames(spark, data_dir, history_day, rank, features, with_encoding="categorical_gbt" in members)
+    frames(spark, data_dir, history_day, rank, features)
     with ThreadPoolExecutor(max_workers=len(members)) as pool:
-        fitted = list(pool.map(lambda name: member_predictions(spark, data_dir, name, history_day), members))
+        fitted = list(pool.map(lambda name: member_predictions(spark, data_dir, name, history_day, rank, features), members))
     out = None
     for name, pred in zip(members, fitted):
         m = pred.withColumnRenamed("correction", name)
@@ -223,6 +247,7 @@ def run_forecast(
     rank: int = RANK,
     weights: tuple[float, ...] = BLEND_WEIGHTS,
     six_members: bool = False,
+    features: tuple[str, ...] | None = None,
 ) -> dict:
     """Batch entry point: forecast, write predictions (parquet keyed by row_id), the
     submission file and the list of requests left out for an unparseable clock."""
@@ -231,8 +256,8 @@ def run_forecast(
     members = tuple(ln.BLEND_MEMBERS) + (("categorical_gbt",) if six_members else ())
     if six_members and weights == BLEND_WEIGHTS:
         weights = SIX_MEMBER_WEIGHTS
-    fr = frames(spark, data_dir, history_day, rank)
-    preds = forecast_predictions(spark, data_dir, history_day, members, weights)
+    fr = frames(spark, data_dir, history_day, rank, features)
+    preds = forecast_predictions(spark, data_dir, history_day, members, weights, rank, features)
     preds.write.mode("overwrite").parquet(f"{out_dir}/predictions")
     fr.left_out.write.mode("overwrite").parquet(f"{out_dir}/left_out")
     written = spark.read.parquet(f"{out_dir}/predictions").withColumn("run_id", F.lit("forecast"))
@@ -246,17 +271,11 @@ def run_forecast(
     }
 
 
-def forecast_to_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the batch entry point into a fresh folder and read the predictions back."""
-    res = run_forecast(spark, data_dir, scratch_path(spark, "forecast"))
-    return spark.read.parquet(res["predictions"])
-
-
 # --- ablation -------------------------------------------------------------------------------
 
 ABLATION_SETS = {
     "all": ft.FEATURES,
-    "no_same_slot": [f for f in ft.FEATURES if f not in ft.SAME_SLOT_FEATURES],
+    "no_same_slot": list(NO_SAME_SLOT),
     "no_lags": [f for f in ft.FEATURES if f not in ft.LAG_FEATURES],
     "no_profile": [f for f in ft.FEATURES if not f.startswith("prof")],
 }

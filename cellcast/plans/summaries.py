@@ -5,14 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cellcast.functions.clock import FEED_EPOCH, slot_end
 from cellcast.functions.encoding import day_of_week as dow_expr
 from cellcast.operators import history as hs
 from cellcast.plans.common import history, panel, requests, table, with_views
 from cellcast.sources.observations import PANEL_COLUMNS
 
-FEED_EPOCH = "2025-01-01 00:00:00"
-
-
 # --- ingest view and time keys -------------------------------------------------------------
 
 INGEST_OBSERVATIONS_SQL = with_views("SELECT * FROM P")
@@ -63,12 +61,6 @@ GROUP BY day"""
 )
 
 
-def slot_end(day, bucket):
-    """End of a slot as a timestamp: the feed's day 1 starts at 2025-01-01 00:00 UTC."""
-    start = F.to_timestamp(F.lit(FEED_EPOCH))
-    return start + F.make_dt_interval(day - 1, F.lit(0), (bucket + 1) * 15, F.lit(0))
-
-
 def late_arrival_report(spark: SparkSession, data_dir: str, late_after_s: int = 3600) -> DataFrame:
     """Per day: readings, readings later than ``late_after_s`` after their slot, worst delay."""
     p = panel(spark, data_dir)
@@ -284,9 +276,6 @@ def approx_distinct_cells(spark: SparkSession, data_dir: str, rsd: float = 0.01)
     )
 
 
-def raw_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return table(spark, data_dir, name)
-
 
 SLOT_COVERAGE_SQL = with_views(
     """, S AS (SELECT day, geohash, time_bucket, count(*) AS n FROM P GROUP BY 1, 2, 3)

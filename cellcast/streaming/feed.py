@@ -1,10 +1,10 @@
 """Structured Streaming over the observation feed: clean panel, slot table, on-time means.
 
 The feed is read as a file stream (one file per delivery, in arrival order). Every reading
-is validated like the batch ingest, and replays are removed with a watermarked
-``dropDuplicatesWithinWatermark`` on ``row_id``: a replay is an exact copy, so it carries the
-same ``received_at`` as its original and always falls inside the watermark of an
-arrival-ordered feed, while the de-duplication state stays bounded by the watermark delay.
+is validated like the batch ingest, and replays are removed by ``row_id``. By default every id
+is remembered, so no reading is lost however late its file arrives; the state grows by one id
+per reading. A feed that surely arrives in order can pass a ``delay``: ids older than that are
+forgotten, and so are readings that arrive later still.
 
 Sinks run in ``foreachBatch`` and are idempotent per batch id, so a batch re-run after a
 failure or restart overwrites its own output instead of appending twice; the checkpoint
@@ -18,30 +18,33 @@ into their existing slots without rewriting the whole table.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cellcast.functions.clock import slot_end
 from cellcast.sources.observations import OBSERVATION_SCHEMA, PANEL_COLUMNS, classify_readings
 
 SLOT_KEYS = ["geohash", "day", "time_bucket"]
-DEDUPE_DELAY = "1 hour"
-FEED_EPOCH = "2025-01-01 00:00:00"
 
 
 def observation_stream(
     spark: SparkSession, source_dir: str, pattern: str = "observations*.parquet", files_per_batch: int | None = None
 ) -> DataFrame:
     """Streaming DataFrame over the feed's parquet deliveries in ``source_dir``."""
-    reader = spark.readStream.schema(OBSERVATION_SCHEMA).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(OBSERVATION_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source_dir)
+    # In the path, the pattern may name files or whole folders of part files.
+    return reader.parquet(f"{source_dir}/{pattern}")
 
 
-def deduplicated(stream: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
+def deduplicated(stream: DataFrame, delay: str | None = None) -> DataFrame:
     """Validated readings (with ``reject_reason``), replays removed across batches."""
     checked = classify_readings(stream)
+    if delay is None:
+        return checked.dropDuplicates(["row_id"])
     return checked.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["row_id"])
 
 
@@ -60,7 +63,7 @@ def start_panel_ingest(
     quarantine_path: str,
     checkpoint: str,
     available_now: bool = True,
-    delay: str = DEDUPE_DELAY,
+    delay: str | None = None,
 ) -> StreamingQuery:
     """Stream accepted readings into the panel (partitioned by day) and rejected ones into
     the quarantine, each batch under its own ``batch_id=`` folder (overwritten on re-run)."""
@@ -85,14 +88,21 @@ def read_panel(spark: SparkSession, panel_path: str) -> DataFrame:
     ).parquet(panel_path).select(*PANEL_COLUMNS)
 
 
+def _read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path``, or an empty one before its first batch; other errors are raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 # --- slot table ----------------------------------------------------------------------------
 
 
 def _manifest(spark: SparkSession, table_path: str) -> DataFrame:
-    try:
-        return spark.read.schema("day INT, version BIGINT, batch_id BIGINT").parquet(f"{table_path}/_manifest")
-    except Exception:
-        return spark.createDataFrame([], "day INT, version BIGINT, batch_id BIGINT")
+    return _read_written(spark, f"{table_path}/_manifest", "day INT, version BIGINT, batch_id BIGINT")
 
 
 def read_slot_table(spark: SparkSession, table_path: str, before_batch: int | None = None) -> DataFrame:
@@ -153,7 +163,7 @@ def _slot_updates(batch: DataFrame, counted=None) -> DataFrame:
 
 
 def start_slot_upsert(
-    stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True, delay: str = DEDUPE_DELAY
+    stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True, delay: str | None = None
 ) -> StreamingQuery:
     """Stream the feed into the per-slot table (count, demand sum, latest arrival)."""
 
@@ -176,11 +186,6 @@ def slot_means(table: DataFrame) -> DataFrame:
 # --- on-time slot means --------------------------------------------------------------------
 
 
-def slot_end(day, bucket):
-    start = F.to_timestamp(F.lit(FEED_EPOCH))
-    return start + F.make_dt_interval(day - 1, F.lit(0), (bucket + 1) * 15, F.lit(0))
-
-
 def start_on_time_means(
     stream: DataFrame,
     table_path: str,
@@ -188,7 +193,7 @@ def start_on_time_means(
     checkpoint: str,
     lateness: str = "6 hours",
     available_now: bool = True,
-    delay: str = DEDUPE_DELAY,
+    delay: str | None = None,
 ) -> StreamingQuery:
     """Per-slot means counting only readings received within ``lateness`` of the slot end.
 
@@ -207,6 +212,8 @@ def start_on_time_means(
             done = table.where(
                 (slot_end(F.col("day"), F.col("time_bucket")) + bound < F.lit(newest)) & (F.col("n_readings") > 0)
             )
+            emitted = _read_written(spark, final_path, "geohash STRING, day INT, time_bucket INT, batch_id BIGINT")
+            done = done.join(emitted.where(F.col("batch_id") < batch_id), SLOT_KEYS, "left_anti")
             done.write.mode("overwrite").parquet(f"{final_path}/batch_id={batch_id}")
 
     return _start(deduplicated(stream, delay), sink, checkpoint, available_now)

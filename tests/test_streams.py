@@ -61,3 +61,16 @@ def test_restarts_do_not_lose_or_double(spark, odd_dir, split_feed):
     )
     q.awaitTermination()
     assert_same(feed.read_panel(spark, f"{base}/panel"), duck(odd_dir, st.STREAM_INGEST_OBSERVATIONS_SQL), ["row_id"])
+
+
+def test_folder_tables_and_slots_emitted_once(spark, split_feed):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.mkdir(f"{base}/in")
+    os.mkdir(f"{base}/in/observations.parquet")
+    for k, name in enumerate(sorted(f for f in os.listdir(split_feed) if f.endswith(".parquet"))):
+        os.link(f"{split_feed}/{name}", f"{base}/in/observations.parquet/part-{k}.parquet")
+    stream = feed.observation_stream(spark, f"{base}/in", files_per_batch=1)
+    feed.start_on_time_means(stream, f"{base}/table", f"{base}/final", f"{base}/ckpt").awaitTermination()
+    final = spark.read.parquet(f"{base}/final")
+    assert final.select("batch_id").distinct().count() > 1
+    assert final.count() == final.select(*feed.SLOT_KEYS).distinct().count() > 0
