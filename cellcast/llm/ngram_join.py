@@ -31,7 +31,8 @@ from cellcast.llm.components import connected_components
 from cellcast.llm.tables import stored
 from cellcast.llm.words import mix, shingles, signed, small_batches, word_hashes
 
-BLOCK_ENTRIES = 2_000_000
+BLOCK_ENTRIES = 1_000_000
+CUT_BYTES = 2 << 20  # text whose shingles are sorted into column blocks at once
 TILE_ROWS = 512
 HEAVY_SHARE = 256  # a column is heavy if over one in so many rows uses it
 _COLUMN_BITS = np.uint64((1 << 48) - 1)
@@ -81,7 +82,7 @@ def _column_blocks(width: int, blocks: int, heavy) -> Callable:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = heavy.value
-        for batch in small_batches(batches, 0):
+        for batch in small_batches(batches, 0, CUT_BYTES):
             distinct = {row: cols for row, cols in _sets(batch.column(0), width) if len(cols)}
             if not distinct:
                 continue

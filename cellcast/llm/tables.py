@@ -10,12 +10,24 @@ from pyspark.sql import functions as F
 from cellcast.session import scratch_path
 
 KEY_BUCKETS = 1 << 20
+ARROW_BATCH_BYTES = 8 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new Parquet folder under the checkpoint folder and read it back."""
+    """Write ``df`` to a new Parquet folder under the checkpoint folder and read it back.
+
+    While it is written, Python steps get batches of ``ARROW_BATCH_BYTES``, or a single longer
+    row: both the executor and its Python workers hold a batch outside the heap.
+    """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    conf = df.sparkSession.conf
+    before = conf.get(_BATCH_SETTING)
+    conf.set(_BATCH_SETTING, str(ARROW_BATCH_BYTES))
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(_BATCH_SETTING, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
