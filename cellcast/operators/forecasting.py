@@ -85,20 +85,6 @@ def holdout_parts(train: DataFrame, history_day: int = HISTORY_DAY) -> tuple[Dat
     return train.where(F.col("day") == history_day), train.where(F.col("day") > history_day)
 
 
-def member_corrections(
-    frames: ForecastFrames,
-    members: list[str],
-    n_trees: int,
-    weight: str | None = None,
-) -> DataFrame:
-    """(row_id, prof0, <member>...) : each member's predicted correction per request."""
-    out = frames.requests.select("row_id", "prof0", "features")
-    for name in members:
-        models = ln.fit_member(name, frames.train, n_trees, weight=weight)
-        out = ln.predict_member(models, out, name)
-    return out.drop("features")
-
-
 def blend_forecast(corrections: DataFrame, members: list[str], weights) -> DataFrame:
     """(row_id, demand) = clip(prof0 + weighted sum of corrections, 0, 1); never null."""
     blend = F.lit(0.0)

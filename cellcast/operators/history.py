@@ -2,8 +2,8 @@
 
 Every summary is a single ``groupBy().agg()``, so Spark combines partial aggregates on the
 map side before shuffling: a cell with a huge number of readings costs one partial row per
-map task, not one task. Exact medians are the exception to plain aggregation; they use the
-range-partitioned ranking of ``operators.sequence`` so no group is gathered in one place.
+map task, not one task. Exact medians are the exception to plain aggregation: they count each
+value first and rank the counts with ``operators.sequence``, so no group is gathered in one place.
 """
 
 from __future__ import annotations
@@ -31,13 +31,16 @@ def exact_median(df: DataFrame, key: str | None, value: str) -> DataFrame:
     vals = df.where(F.col(value).isNotNull() & ~F.isnan(value))
     if key is None:
         vals = vals.withColumn("_all", F.lit(0))
-    vals = vals.select(k, F.col(value).alias("_v"))
-    ranked = ordered_sequence(vals, k, ["_v"])
+    # One row per key and value: a value that half the rows share costs no more than a rare one.
+    uses = vals.groupBy(k, F.col(value).alias("_v")).agg(F.count("*").cast("double").alias("_uses"))
+    ranked = ordered_sequence(uses, k, ["_v"], value="_uses")
     counts = vals.groupBy(k).agg(F.count("*").alias("_n"))
-    middle = ranked.join(counts, k).where(
-        (F.col("seq") == F.floor((F.col("_n") + 1) / 2)) | (F.col("seq") == F.floor(F.col("_n") / 2) + 1)
-    )
-    med = middle.groupBy(k).agg(F.avg("_v").alias("median"))
+
+    def value_at(place):
+        return F.max(F.when((F.col("cum_before") < place) & (place <= F.col("cum_before") + F.col("_uses")), F.col("_v")))
+
+    low, high = F.floor((F.col("_n") + 1) / 2), F.floor(F.col("_n") / 2) + 1
+    med = ranked.join(counts, k).groupBy(k).agg(((value_at(low) + value_at(high)) / 2).alias("median"))
     return med.drop("_all") if key is None else med
 
 

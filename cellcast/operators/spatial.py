@@ -132,9 +132,14 @@ def cluster_mean(hist: DataFrame, clusters: DataFrame | None = None) -> DataFram
     """
     if clusters is None:
         keyed = hist.withColumn("cluster", prefix_cluster(F.col("geohash")))
-    else:
-        keyed = hist.join(clusters.select("geohash", "cluster"), "geohash")
-    return keyed.groupBy("cluster").agg(F.count("*").alias("n_rows"), F.avg("demand").alias("cl_mean"))
+        return keyed.groupBy("cluster").agg(F.count("*").alias("n_rows"), F.avg("demand").alias("cl_mean"))
+    # Summed per cell before the join, so that a busy cell is one row of it.
+    cells = hist.groupBy("geohash").agg(
+        F.count("*").alias("n"), F.count("demand").alias("filled"), F.sum("demand").alias("total")
+    )
+    return cells.join(clusters.select("geohash", "cluster"), "geohash").groupBy("cluster").agg(
+        F.sum("n").alias("n_rows"), F.try_divide(F.sum("total"), F.sum("filled")).alias("cl_mean")
+    )
 
 
 def spatial_clusters(
