@@ -84,13 +84,14 @@ def disclosing_terms(found: DataFrame, min_docs: int, min_share: float, min_bits
     pairs = pairs.groupBy("value", "word").agg(F.count("*").alias("both")).where(F.col("both") >= min_docs)
     pairs = stored(pairs.join(holders, "value").where(~F.contains("value", "word")), "pairs")
 
-    uses = found.select("id", F.explode(_words(F.col("text"))).alias("word")).withColumn("_bucket", key_bucket(F.col("word")))
-    uses = stored(uses.join(bucket_filter(pairs, F.col("word")), "_bucket").select("id", "word"), "uses")
-    total = found.count()
-    counts = uses.groupBy("word").agg(F.count("*").alias("n"))
+    # Each word is counted within its task first, so common words cost no more than rare ones.
+    words = found.select("id", F.explode(_words(F.col("text"))).alias("word"))
+    counts = words.groupBy("word").agg(F.count("*").alias("n"))
     share = F.col("both") / F.col("n")
-    bits = F.log2(share * total / F.col("holders"))
-    telling = pairs.join(counts, "word").where((share >= min_share) & (bits >= min_bits)).select("word").distinct()
+    bits = F.log2(share * found.count() / F.col("holders"))
+    telling = pairs.join(counts, "word").where((share >= min_share) & (bits >= min_bits))
+    telling = stored(telling.select("word").distinct(), "telling-words")
+    uses = words.withColumn("_bucket", key_bucket(F.col("word"))).join(bucket_filter(telling, F.col("word")), "_bucket")
     return uses.join(apart(telling), "word").groupBy("id").agg(F.collect_set("word").alias("terms"))
 
 
