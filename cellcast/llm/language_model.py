@@ -113,12 +113,12 @@ def _add_up(table: pa.Table) -> pa.Table:
     return pa.table({"part": table["part"][:1], "weight": [sum(table["weight"].to_pylist())], "total": pa.array([total.tobytes()], pa.binary())})
 
 
-def fit_recurrent(texts: DataFrame, vocabulary: Vocabulary, every: int = 8) -> recurrent.Params:
+def fit_recurrent(texts: DataFrame, vocabulary: Vocabulary, every: int = 1) -> recurrent.Params:
     """Fit the model on the ``text`` column: each task learns from its texts, and the results
     are averaged by the tokens seen.
 
-    Gradients come from one stretch in ``every`` of each text; its place varies from text to
-    text, so no part of the texts is left out by rule. All texts take part at any size.
+    Every token is learnt from, in stretches of a few windows side by side. A larger ``every``
+    is quicker: it takes one stretch in so many of each text, at a place that varies.
     """
     shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
     schema = "part string, weight double, total binary"
@@ -164,7 +164,7 @@ def _score(vocabulary, params) -> Callable:
     return run
 
 
-def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col: str = "text", every: int = 8) -> DataFrame:
+def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col: str = "text", every: int = 1) -> DataFrame:
     """Score every whole text by two models that learn from the rows where ``learn_from`` holds.
 
     Tokens are the words, A-Z as a-z, and one end. ``base_score`` is the unigram model with one
