@@ -1,4 +1,4 @@
-"""Benchmark decontamination: rare n-gram seeds, then Smith-Waterman alignment."""
+"""Benchmark decontamination: shared n-gram seeds, then Smith-Waterman alignment."""
 
 from __future__ import annotations
 
@@ -32,12 +32,18 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
-def _compare(words: np.ndarray, hits: np.ndarray, item: np.ndarray) -> tuple[float, int, int]:
-    """Align the item with each stretch of the text that holds seeds; the best share wins."""
+def _compare(words: np.ndarray, hits: np.ndarray, item: np.ndarray, min_score: float) -> tuple[float, int, int]:
+    """Align the item with each stretch of the text that holds seeds; the best share wins.
+
+    A score is at most the share of the item's words that the stretch has, so stretches with
+    less than ``min_score`` of them need no alignment.
+    """
     best = (0.0, 0, 0)
     for near in np.split(hits, np.flatnonzero(np.diff(hits) > len(item)) + 1):
         low = max(0, int(near[0]) - len(item))
         part = words[low : int(near[-1]) + SEED_WORDS + len(item)]
+        if np.isin(item, part).mean() < min_score:
+            continue
         score, end = align(item, part)
         if score > best[0] * _MATCH * len(item):
             _, back = align(item[::-1], part[:end][::-1])
@@ -45,11 +51,12 @@ def _compare(words: np.ndarray, hits: np.ndarray, item: np.ndarray) -> tuple[flo
     return best
 
 
-def _find_leaks(docs: DataFrame, items: dict[int, np.ndarray], min_score: float, rare_share: float) -> DataFrame:
-    spark = docs.sparkSession
-    order = sorted(items)
-    grams = {k: np.unique(shingles(items[k], SEED_WORDS)) for k in order}
-    seeds = spark.sparkContext.broadcast(np.unique(np.concatenate([*grams.values(), np.zeros(0, np.uint64)])))
+def _find_leaks(docs: DataFrame, items: dict[int, np.ndarray], min_score: float) -> DataFrame:
+    owners: dict[int, list[int]] = {}
+    for k in sorted(items):
+        for seed in np.unique(shingles(items[k], SEED_WORDS)).tolist():
+            owners.setdefault(seed, []).append(k)
+    seeds = docs.sparkSession.sparkContext.broadcast((np.array(sorted(owners), np.uint64), owners, items))
 
     def seeded(texts: pa.Array, wanted: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         for first, bounds, words in word_hashes(texts):
@@ -61,27 +68,10 @@ def _find_leaks(docs: DataFrame, items: dict[int, np.ndarray], min_score: float,
                 if len(hits):
                     yield first + i, mine, hits, found[hits]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [np.unique(x[3]) for x in seeded(batch.column(1), seeds.value)]
-            if found:
-                seed, uses = np.unique(np.concatenate(found), return_counts=True)
-                yield pa.record_batch([pa.array(signed(seed)), pa.array(uses)], names=["seed", "uses"])
-
-    # No more rows than the items of this block have seeds.
-    counted = docs.mapInArrow(count, "seed bigint, uses bigint").groupBy("seed").agg(F.sum("uses").alias("uses")).toPandas()
-    uses = dict(zip(counted["seed"].to_numpy(np.int64).view(np.uint64).tolist(), counted["uses"].tolist(), strict=True))
-    owners: dict[int, list[int]] = {}
-    for k in order:
-        often = np.array([uses.get(int(g), 0) for g in grams[k]])
-        for g in grams[k][often <= np.quantile(often, rare_share)] if len(often) else []:
-            owners.setdefault(int(g), []).append(k)
-    rare = spark.sparkContext.broadcast((np.array(sorted(owners), np.uint64), owners, items))
-
     names = ["id", "item_id", "score", "first_word", "end_word"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted, owned, known = rare.value
+        wanted, owned, known = seeds.value
         for batch in batches:
             ids, out = batch.column(0), []
             for row, words, hits, found in seeded(batch.column(1), wanted):
@@ -90,7 +80,7 @@ def _find_leaks(docs: DataFrame, items: dict[int, np.ndarray], min_score: float,
                     for k in owned[seed]:
                         places.setdefault(k, []).append(at)
                 for k, at in places.items():
-                    score, start, end = _compare(words, np.array(at), known[k])
+                    score, start, end = _compare(words, np.array(at), known[k], min_score)
                     if score >= min_score:
                         out.append((ids[row].as_py(), k, score, start, end))
             types = (ids.type, pa.int64(), pa.float64(), pa.int64(), pa.int64())
@@ -106,14 +96,12 @@ def leaked_items(
     id_col: str = "doc_id",
     text_col: str = "text",
     min_score: float = 0.5,
-    rare_share: float = 0.75,
     block_items: int = 20_000,
 ) -> DataFrame:
     """Find texts that hold a benchmark item (``item_id``, ``text``), copied, edited or in part.
 
-    An item's four-word sequences are its seeds. Those that the corpus uses most are left out
-    (``rare_share`` of them stay, so a passage that is everywhere is still found). Where a text
-    has a seed, the stretch around it is aligned with the whole item. Returns one row for each
+    An item's four-word sequences are its seeds. Wherever a text has one, however common, the
+    stretch around it is aligned with the whole item. Returns one row for each
     text and item whose alignment reaches ``min_score`` of a full match: the id, ``item_id``,
     ``score`` (0 to 1), and ``first_word`` and ``end_word`` (exclusive) of the stretch.
 
@@ -132,5 +120,5 @@ def leaked_items(
         part = test.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == k).toArrow().combine_chunks()
         ids, texts = part["item_id"].to_pylist(), pa.array(part["text"].to_pylist(), pa.string())
         items = {ids[first + i]: words[a:b] for first, bounds, words in word_hashes(texts) for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)) if b > a}
-        found.append(_find_leaks(rows, items, min_score, rare_share))
+        found.append(_find_leaks(rows, items, min_score))
     return reduce(DataFrame.unionAll, found).withColumnRenamed("id", id_col)

@@ -50,6 +50,17 @@ def test_edited_copies_of_items_are_found(spark):
     assert leaked_items(docs, test.limit(0)).collect() == [] == leaked_items(docs.limit(0), test).collect()
 
 
+def test_copies_with_every_fifth_word_replaced_are_found(spark):
+    item = salad(40)
+    edited = [w if k % 5 < 4 else f"new{k}" for k, w in enumerate(item)]
+    texts = [salad(50) + edited + salad(50) for _ in range(6)]
+    test = spark.createDataFrame([(1, " ".join(item))], "item_id bigint, text string")
+    for more in ([], [item]):  # alone, and beside an exact copy
+        docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts + more)], "doc_id bigint, text string")
+        found = {r.doc_id: round(r.score, 2) for r in leaked_items(docs, test).collect()}
+        assert found == {k: 0.71 for k in range(6)} | {6: 1.0 for _ in more}
+
+
 def test_archive_round_trip(spark):
     tricky = "É\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\n" + "x" * 100
     pages = [(1, "http://a/ b\r\n", tricky), (2, None, tricky), (3, "http://c", None), (4, "http://c", "short"), (5, "http://d", "short"), (6, "http://a", tricky)]
