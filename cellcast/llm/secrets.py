@@ -5,7 +5,7 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from hashlib import sha256
 
@@ -19,10 +19,12 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
-_DENSE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+MIN_RANDOM = 20
+_DENSE = re.compile(rf"[A-Za-z0-9+/_=-]{{{MIN_RANDOM},}}")
+_PART = re.compile(r"[A-Za-z0-9]+")
 _DIGIT, _LETTER = re.compile(r"[0-9]"), re.compile(r"[A-Za-z]")
 # Digests from MD5 to SHA-512, and UUIDs: random by nature, but names of things, not keys.
-_KNOWN = re.compile(r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12})")
+_KNOWN = re.compile(r"(?<![A-Za-z0-9])(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12})(?![A-Za-z0-9])")
 
 
 @lru_cache(maxsize=2)
@@ -34,20 +36,81 @@ def _encoding(ranks: bytes):
     return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
 
 
+def _is_mixed(word: str) -> bool:
+    return bool(_DIGIT.search(word) and _LETTER.search(word))
+
+
+def _random_stretches(parts: list[tuple[int, int, float]]) -> Iterator[tuple[int, int]]:
+    """(start, end) of the stretches of (start, end, gain) parts whose gains add up highest.
+
+    Every part with a gain above 0 is in one of them.
+    """
+    first = 0
+    while first < len(parts):
+        total = best = 0.0
+        last = first
+        for k in range(first, len(parts)):
+            total += parts[k][2]
+            if total <= 0:
+                break
+            if total > best:
+                best, last = total, k
+        if best > 0:
+            yield parts[first][0], parts[last][1]
+        first = last + 1
+
+
+def _random_within(run: str, excess: Callable[[str], float]) -> Iterator[tuple[int, int]]:
+    """Random strings that signs such as / and - join to readable words.
+
+    A key can hold such signs itself, so neighbouring parts count together where they are
+    random as a whole. The signs do not count: each is a token of its own in any text.
+    """
+    for rest in _DENSE.finditer(_KNOWN.sub(_blank, run)):
+        parts = []
+        for m in _PART.finditer(run, *rest.span()):
+            gain = excess(m[0])
+            # A part that is just random enough by itself must count as random.
+            parts.append((m.start(), m.end(), 1e-9 if gain == 0 and len(m[0]) >= MIN_RANDOM else gain))
+        for start, end in _random_stretches(parts):
+            if end - start >= MIN_RANDOM and _is_mixed(run[start:end]):
+                yield start, end
+
+
+def _blank(m: re.Match) -> str:
+    return " " * len(m[0])
+
+
+def _without(text: str, spans: list[tuple[int, int]]) -> str:
+    """The text with spaces in place of the spans."""
+    out, at = [], 0
+    for start, end in sorted(spans):
+        if end > at:
+            start = max(start, at)
+            out += [text[at:start], " " * (end - start)]
+            at = end
+    return "".join([*out, text[at:]])
+
+
 def find_secrets(text: str, ranks: bytes, max_chars_per_token: float = 2.0) -> list[tuple[int, int, int]]:
     """(start, kind number, end) of each secret in a text, in code points, by start and kind."""
     found = [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 8]
     found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
-    known = list(found)
+    unknown = _without(text, [(start, end) for start, _, end in found])
+
+    def excess(word: str) -> float:
+        """How many characters more the tokens of a random string could have; below 0 for words."""
+        return max_chars_per_token * len(_encoding(ranks).encode_ordinary(word)) - len(word)
+
     for m in _DENSE.finditer(text):
-        word = m[0]
-        if not (_DIGIT.search(word) and _LETTER.search(word)) or _KNOWN.fullmatch(word):
-            continue
-        if any(start < m.end() and m.start() < end for start, _, end in known):
+        if not _is_mixed(m[0]) or _KNOWN.fullmatch(m[0]):
             continue
-        if len(word) <= max_chars_per_token * len(_encoding(ranks).encode_ordinary(word)):
+        rest = unknown[m.start() : m.end()]
+        if rest == m[0] and excess(rest) >= 0:
             found.append((m.start(), 3, m.end()))
+        else:
+            found += [(m.start() + a, 3, m.start() + b) for a, b in _random_within(rest, excess)]
     return sorted(found)
 
 
@@ -58,7 +121,8 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     name such as password or token; ``access``, a cloud access key; ``hex``, 32 or more hex
     digits. ``random`` is any other dense string of 20 or more characters, with letters and
     digits, that the vocabulary can only cut into tokens of ``max_chars_per_token`` characters
-    on average: words and names have long tokens, random strings don't. Digests and UUIDs are
+    on average: words and names have long tokens, random strings don't. Where / _ - = or + join
+    one to readable words, as in a path, the random part is reported. Digests and UUIDs are
     left out of it. ``vocabulary`` is a tiktoken rank file; by default, the 50k byte-level one
     in the folder that TOKENIZER_DIR names.
 

@@ -5,10 +5,13 @@ All addresses, numbers and keys here are made up for the test.
 
 from __future__ import annotations
 
+import os
+import random
 import re
+import string
 
 from cellcast.llm.private_data import sanitise, span_names
-from cellcast.llm.secrets import scan_secrets
+from cellcast.llm.secrets import find_secrets, scan_secrets
 
 PRIVATE = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -53,3 +56,17 @@ def test_secrets(spark):
     df = spark.createDataFrame([(k, t, 1) for k, t in enumerate(texts)], "doc_id bigint, text string, n_hex int")
     spans = [r.spans for r in scan_secrets(df).orderBy("doc_id").collect()]
     assert spans == ["", "", "assign:0:35", "assign:10:28", "access:0:16", "hex:32:64", "random:4:28", "", ""]
+
+
+def test_keys_joined_to_readable_words():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as f:
+        ranks = f.read()
+    rng = random.Random(3)
+    name = "3f2b8c1e-9a4d-4e6f-8b7a-1c2d3e4f5a6b"
+    for before, after in (("com/projects/production/downloads/", ""), ("customer-database-connection-", "-backup"), ("0f" * 16 + "/", ""), (f"downloads/{name}/", "")):
+        for _ in range(200):
+            key = "A1" + "".join(rng.choices(string.ascii_letters + string.digits, k=22))
+            spans = [(a, b) for a, kind, b in find_secrets(before + key + after, ranks) if kind == 3]
+            assert any(a <= len(before) and len(before) + len(key) <= b for a, b in spans)
+    assert find_secrets("com/projects/production/downloads/" * 4 + name, ranks) == []
+    assert find_secrets("com/projects/production/downloads/version2/customer-database-connection", ranks) == []
