@@ -82,7 +82,7 @@ def disclosing_terms(found: DataFrame, min_docs: int, min_share: float, min_bits
     holders = near.groupBy("value").agg(F.count_distinct("id").alias("holders")).where(F.col("holders") >= min_docs)
     pairs = near.select("id", "value", F.explode("words").alias("word")).distinct()
     pairs = pairs.groupBy("value", "word").agg(F.count("*").alias("both")).where(F.col("both") >= min_docs)
-    pairs = stored(pairs.join(holders, "value").where(~F.contains("value", "word")), "pairs")
+    pairs = stored(pairs.join(holders, "value"), "pairs")
 
     # Each word is counted within its task first, so common words cost no more than rare ones.
     words = found.select("id", F.explode(_words(F.col("text"))).alias("word"))
@@ -107,7 +107,8 @@ def sanitise(
     """Find personal data in every text and replace it by the name of its kind.
 
     Values in a known format (``email``, ``ip``, ``card``, ``phone``) are protected. Corpus
-    co-occurrence then finds each ``term`` that gives such a value away (``disclosing_terms``).
+    co-occurrence then finds each ``term`` that gives such a value away (``disclosing_terms``),
+    be it part of the value or not. Inside a value a term has no span of its own.
 
     Returns one row per input row: the id, ``spans`` (start, kind, end and value, in code
     points, by start and kind) and ``clean_text``. Where spans overlap, the first covers them.
@@ -129,7 +130,7 @@ def sanitise(
     pattern = F.concat(F.lit(rf"(?iu)(?<!{_WORD})(?:"), quoted, F.lit(rf")(?!{_WORD})"))
     none = F.expr("cast(array() as array<struct<start:int,kind:int,end:int,value:string>>)")
     base = format_spans(F.col("text"))
-    spans = some.withColumn("base", base).select("id", "text", F.concat("base", F.when(F.col("terms").isNull(), none).otherwise(_matches(F.col("text"), pattern, "term"))).alias("spans"))
+    spans = some.withColumn("base", base).select("id", "text", F.concat("base", F.when(F.col("terms").isNull(), none).otherwise(_outside(_matches(F.col("text"), pattern, "term"), F.col("base")))).alias("spans"))
     spans = rest.select("id", "text", base.alias("spans")).unionAll(spans).withColumn("spans", F.array_sort("spans"))
     labels = F.array(*(F.lit(_LABEL[k]) for k in KINDS))
 
@@ -143,6 +144,11 @@ def sanitise(
     return spans.select(F.col("id").alias(id_col), "spans", F.when(F.size("spans") > 0, clean).otherwise(F.col("text")).alias("clean_text"))
 
 
+def _outside(terms: Column, known: Column) -> Column:
+    """The terms that are not part of a span found by its format."""
+    return F.filter(terms, lambda t: ~F.exists(known, lambda k: (k["start"] <= t["start"]) & (t["end"] <= k["end"])))
+
+
 def span_count(spans: Column, kind: str) -> Column:
     return F.size(F.filter(spans, lambda x: x["kind"] == KINDS.index(kind))).cast("bigint")
 

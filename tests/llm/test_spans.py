@@ -50,6 +50,14 @@ def test_terms_that_give_a_value_away(spark):
     assert clean[64] == "[term] again" and clean[10] == texts[10]
 
 
+def test_names_that_are_part_of_the_value(spark):
+    texts = [f"filler{k} John Smith, john.smith@example.org today" for k in range(4)] + [f"today filler{k} writes" for k in range(60)] + ["ask Smith"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    clean = {r.doc_id: r.clean_text for r in sanitise(df).collect()}
+    assert clean[0] == "filler0 [term] [term], [email] today"
+    assert clean[64] == "ask [term]" and clean[10] == texts[10]
+
+
 def test_secrets(spark):
     key = "q7Zk2XvB9pLr4TtWm8NcYd3s"
     texts = [None, "", f'API_KEY = "{key}" É', "token=abc password: aaaaaaaa", "AKIA" + "Q1" * 6 + " AKIASHORT", "f" * 31 + " " + "0f" * 16, f"see {key}.", "3f2b8c1e-9a4d-4e6f-8b7a-1c2d3e4f5a6b", "unbelievablyinternationalisation2"]
