@@ -64,32 +64,39 @@ def format_spans(text: Column) -> Column:
 
 
 def _words(text: Column) -> Column:
-    return F.array_distinct(F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}_]+"), lambda w: F.length(w) >= 4))
+    return F.array_distinct(F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}_]+"), lambda w: w != ""))
 
 
-def disclosing_terms(found: DataFrame, min_docs: int, min_share: float, min_bits: float, reach: int) -> DataFrame:
+def disclosing_terms(found: DataFrame, min_docs: int, min_share: float, min_bits: float) -> DataFrame:
     """(id, terms): the terms of each document that point to one protected value.
 
-    For a value that ``min_docs`` documents hold, the words within ``reach`` characters of it
-    are candidates. Corpus counts then tell how much a word says about the value v:
+    For a value v that ``min_docs`` documents hold, all words that as many of them share are
+    candidates, wherever they stand. Corpus counts then tell how much a word says about v:
     P(v | word), which must reach ``min_share``, and log2 P(v | word) / P(v), its information
     in bits, which must reach ``min_bits``.
     """
-    values = found.where(F.size("spans") > 0).select("id", "text", F.explode("spans").alias("span"))
-    start = F.greatest(F.col("span.start") - reach, F.lit(0))
-    around = F.concat_ws(" ", F.substring("text", start + 1, F.col("span.start") - start), F.substring("text", F.col("span.end") + 1, F.lit(reach)))
-    near = stored(values.select("id", F.lower("span.value").alias("value"), _words(around).alias("words")), "near-values")
-    holders = near.groupBy("value").agg(F.count_distinct("id").alias("holders")).where(F.col("holders") >= min_docs)
-    pairs = near.select("id", "value", F.explode("words").alias("word")).distinct()
-    pairs = pairs.groupBy("value", "word").agg(F.count("*").alias("both")).where(F.col("both") >= min_docs)
-    pairs = stored(pairs.join(holders, "value"), "pairs")
+    total = found.count()
+    values = found.where(F.size("spans") > 0).select("id", F.explode("spans.value").alias("value"))
+    values = stored(values.select("id", F.lower("value").alias("value")).distinct(), "values")
+    holders = values.groupBy("value").agg(F.count("*").alias("holders")).where(F.col("holders") >= min_docs)
+    # Even a word that only occurs with a more common value says too little about it.
+    holders = holders.where(F.log2(total / F.col("holders")) >= min_bits)
+    held = stored(values.join(apart(holders), "value"), "shared-values")
+    most = held.agg(F.coalesce(F.max("holders"), F.lit(0))).first()[0]
 
     # Each word is counted within its task first, so common words cost no more than rare ones.
     words = found.select("id", F.explode(_words(F.col("text"))).alias("word"))
     counts = words.groupBy("word").agg(F.count("*").alias("n"))
+    # A word in more documents than this cannot reach the share with any value.
+    counts = stored(counts.where((F.col("n") >= min_docs) & (most / F.col("n") >= min_share)), "word-counts")
+    holding = found.withColumn("_bucket", key_bucket(F.col("id"))).join(bucket_filter(held, F.col("id")), "_bucket")
+    near = holding.select("id", F.explode(_words(F.col("text"))).alias("word"))
+    near = near.withColumn("_bucket", key_bucket(F.col("word"))).join(bucket_filter(counts, F.col("word")), "_bucket")
+    near = near.select("id", "word").distinct().join(apart(counts), "word")
+    pairs = near.join(held, "id").where(F.col("holders") / F.col("n") >= min_share)
+    pairs = pairs.groupBy("value", "word", "holders", "n").agg(F.count("*").alias("both")).where(F.col("both") >= min_docs)
     share = F.col("both") / F.col("n")
-    bits = F.log2(share * found.count() / F.col("holders"))
-    telling = pairs.join(counts, "word").where((share >= min_share) & (bits >= min_bits))
+    telling = pairs.where((share >= min_share) & (F.log2(share * total / F.col("holders")) >= min_bits))
     telling = stored(telling.select("word").distinct(), "telling-words")
     uses = words.withColumn("_bucket", key_bucket(F.col("word"))).join(bucket_filter(telling, F.col("word")), "_bucket")
     return uses.join(apart(telling), "word").groupBy("id").agg(F.collect_set("word").alias("terms"))
@@ -102,7 +109,6 @@ def sanitise(
     min_docs: int = 3,
     min_share: float = 0.5,
     min_bits: float = 3.0,
-    reach: int = 60,
 ) -> DataFrame:
     """Find personal data in every text and replace it by the name of its kind.
 
@@ -119,7 +125,7 @@ def sanitise(
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).alias("id"), text.alias("text"))
     found = rows.withColumn("spans", format_spans(F.col("text")))
-    terms = stored(disclosing_terms(found.where("id is not null"), min_docs, min_share, min_bits, reach), "terms")
+    terms = stored(disclosing_terms(found.where("id is not null"), min_docs, min_share, min_bits), "terms")
 
     hit = bucket_filter(terms, F.col("id")).withColumn("near", F.lit(True))
     marked = rows.withColumn("_bucket", key_bucket(F.col("id"))).join(hit, "_bucket", "left")

@@ -58,6 +58,15 @@ def test_names_that_are_part_of_the_value(spark):
     assert clean[64] == "ask [term]" and clean[10] == texts[10]
 
 
+def test_short_names_far_from_the_value(spark):
+    body = "today we write about many things " * 20
+    texts = [f"Li\n{body}filler{k} me@example.com" for k in range(4)] + [f"{body}for example filler{k}" for k in range(60)] + ["ask Li", "Libra"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    clean = {r.doc_id: r.clean_text for r in sanitise(df).collect()}
+    assert clean[0] == f"[term]\n{body}filler0 [email]"
+    assert clean[64] == "ask [term]" and clean[65] == "Libra" and clean[10] == texts[10]
+
+
 def test_secrets(spark):
     key = "q7Zk2XvB9pLr4TtWm8NcYd3s"
     texts = [None, "", f'API_KEY = "{key}" É', "token=abc password: aaaaaaaa", "AKIA" + "Q1" * 6 + " AKIASHORT", "f" * 31 + " " + "0f" * 16, f"see {key}.", "3f2b8c1e-9a4d-4e6f-8b7a-1c2d3e4f5a6b", "unbelievablyinternationalisation2"]
