@@ -15,7 +15,9 @@ from cellcast.llm.line_runs import drop_repeated_lines
 from cellcast.llm.mixing import mix_sources
 from cellcast.llm.ngram_join import near_duplicates
 from cellcast.llm.private_data import KINDS, sanitise, span_count, span_names
+from cellcast.llm.ranked_search import ranked_search
 from cellcast.llm.secrets import scan_secrets
+from cellcast.llm.token_counts import count_tokens
 from cellcast.llm.toxicity import fit_toxicity, score_toxicity
 from cellcast.llm.warc import assemble_captures, capture_index, read_records, write_captures
 from cellcast.session import scratch_path
@@ -31,6 +33,23 @@ SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_siz
 FROM hashed WINDOW same AS (PARTITION BY text_sha256)
 """
 
+_TERMS = r"""regexp_extract_all(translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+    'abcdefghijklmnopqrstuvwxyz'), '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')"""
+
+BENCHMARK_SEARCH_SQL = f"""
+WITH d AS (SELECT doc_id, {_TERMS} AS terms FROM documents),
+c AS (SELECT count(*) AS docs, sum(len(terms))::BIGINT AS total FROM d WHERE len(terms) > 0),
+t AS (SELECT doc_id, len(terms) AS n, unnest(terms) AS term FROM d),
+f AS (SELECT doc_id, n, term, count(*) AS tf FROM t GROUP BY ALL),
+w AS (SELECT term, floor(1000 * ln((2 * docs + 2) / (2 * count(*) + 1)))::BIGINT AS w FROM f, c GROUP BY term, docs),
+q AS (SELECT item_id, unnest({_TERMS}) AS term FROM benchmark),
+s AS (SELECT item_id, doc_id, sum(w * ((1000000000 * tf) // (1000 * tf + 8 * (25 + (75 * n * docs) // total))))::BIGINT AS score
+      FROM q JOIN f USING (term) JOIN w USING (term), c GROUP BY ALL)
+SELECT item_id, row_number() OVER best AS rank, doc_id, score FROM s WHERE score > 0
+WINDOW best AS (PARTITION BY item_id ORDER BY score DESC, doc_id)
+QUALIFY rank <= 10
+"""
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -97,3 +116,13 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
     scores = score_texts(_table(spark, data_dir, "documents"), ~held_out)
     return scores.withColumn("held_out", held_out)
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def token_lengths(spark: SparkSession, data_dir: str, limit: int = 512) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than ``limit`` tokens."""
+    return count_tokens(_table(spark, data_dir, "documents")).withColumn("over_limit", F.col("n_tokens") > limit)

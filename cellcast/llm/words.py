@@ -17,6 +17,8 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _IN_WORD = np.ones(256, dtype=bool)
 _IN_WORD[[32, 9, 10, 11, 12, 13]] = False
+# ASCII letters and digits, and all bytes of other characters.
+ALPHANUMERIC = np.array([byte >= 128 or chr(byte).isalnum() for byte in range(256)])
 _KEEP = np.array([(1 << (8 * k)) - 1 for k in range(9)], dtype=np.uint64)  # the k lowest bytes
 _M1 = np.uint64(0x9E3779B97F4A7C15)
 _M2 = np.uint64(0xBF58476D1CE4E5B9)
@@ -67,11 +69,12 @@ def _hash_spans(raw: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.nd
     return out
 
 
-def word_hashes(texts: pa.Array, cut: int | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def word_hashes(texts: pa.Array, cut: int | None = None, in_word: np.ndarray = _IN_WORD) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield (first row, bounds, hashes) for successive runs of rows of about a megabyte.
 
     The words of row ``first + i`` are ``hashes[bounds[i]:bounds[i + 1]]``. With ``cut``, only
-    the first so many bytes of a word count, which joins its inflected forms.
+    the first so many bytes of a word count, which joins its inflected forms. ``in_word`` tells for
+    each byte value whether words hold it.
     """
     raw, at = text_buffers(texts)
     first = 0
@@ -79,7 +82,7 @@ def word_hashes(texts: pa.Array, cut: int | None = None) -> Iterator[tuple[int,
         last = max(first + 1, int(np.searchsorted(at, at[first] + CHUNK_BYTES, side="right")) - 1)
         part = _LOWER[raw[at[first] : at[last]]]
         rows = at[first : last + 1] - at[first]
-        word = _IN_WORD[part]
+        word = in_word[part]
         begins = word.copy()
         begins[1:] &= ~word[:-1]
         edges = rows[:-1][rows[:-1] < len(part)]
