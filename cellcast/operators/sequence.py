@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,7 +27,6 @@ from cellcast.session import materialize
 
 def _local_pass(key: str, value: str | None, n_lags: int):
     def run(batches):
-        part = TaskContext.get().partitionId()
         last_key = None
         last_count = 0
         last_sum = 0.0
@@ -48,7 +46,6 @@ def _local_pass(key: str, value: str | None, n_lags: int):
             )
             seq = pos + 1 + np.where(cont, last_count, 0)
             out = pdf.copy()
-            out["_part"] = np.int32(part)
             out["_lseq"] = seq.astype(np.int64)
             if value is not None:
                 vals = pdf[value].to_numpy(dtype=float)
@@ -95,7 +92,6 @@ def _local_pass(key: str, value: str | None, n_lags: int):
 
 def _summary_pass(key: str, value: str | None, n_lags: int):
     def run(batches):
-        part = TaskContext.get().partitionId()
         first_key = None
         last_key = None
         n_last = 0
@@ -107,6 +103,7 @@ def _summary_pass(key: str, value: str | None, n_lags: int):
             keys = pdf[key].to_numpy()
             if first_key is None:
                 first_key = keys[0]
+                part = pdf["_part"].iloc[0]
             end_key = keys[-1]
             mask = keys == end_key
             vals = pdf[value].to_numpy(dtype=float)[mask] if value is not None else None
@@ -124,7 +121,7 @@ def _summary_pass(key: str, value: str | None, n_lags: int):
         if first_key is not None:
             yield pd.DataFrame(
                 {
-                    "_part": [np.int32(part)],
+                    "_part": [part],
                     "_first_key": [first_key],
                     "_last_key": [last_key],
                     "_n_last": [n_last],
@@ -155,14 +152,13 @@ def ordered_sequence(
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [key, *order]
     # Both passes below must see the same partitions, so the ranges are fixed in storage: a
-    # second range shuffle may sample other bounds.
-    ranged = materialize(df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols))
+    # second range shuffle may sample other bounds. Each row carries the number of its range,
+    # because the caller may run the result in other tasks (coalesce, union).
+    ranges = df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
+    ranged = materialize(ranges.withColumn("_part", F.spark_partition_id()))
 
     key_type = df.schema[key].dataType
-    local_fields = list(df.schema.fields) + [
-        T.StructField("_part", T.IntegerType()),
-        T.StructField("_lseq", T.LongType()),
-    ]
+    local_fields = [*ranged.schema.fields, T.StructField("_lseq", T.LongType())]
     if value is not None:
         local_fields.append(T.StructField("_lcum", T.DoubleType()))
         for k in range(1, n_lags + 1):

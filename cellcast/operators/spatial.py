@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellcast.functions import geohash as gh
+from cellcast.operators.components import connected_components
 from cellcast.session import materialize
 
 N_CLUSTERS = 40
@@ -239,3 +240,26 @@ def cluster_profile(slot_means: DataFrame, clusters: DataFrame) -> DataFrame:
     return j.groupBy("cluster", "time_bucket").agg(
         F.count("*").cast("int").alias("n_cells"), F.avg("mean_demand").alias("mean_demand")
     )
+
+
+def congested_cells(predictions: DataFrame, threshold: float = 0.3) -> DataFrame:
+    """(run_id, time_bucket, geohash, p): cells whose mean predicted demand reaches ``threshold``.
+
+    ``predictions`` has one row per usable prediction: run_id, time_bucket, geohash, demand.
+    """
+    p = predictions.groupBy("run_id", "time_bucket", "geohash").agg(F.avg("demand").alias("p"))
+    return p.where(F.col("p") >= threshold - 1e-9)
+
+
+def touching_zones(congested: DataFrame) -> DataFrame:
+    """Add ``zone`` to congested cells: the smallest cell of those linked by touching cells.
+
+    Only cells congested in the same run and slot are linked. A lone cell is its own zone.
+    """
+    where = ["run_id", "time_bucket"]
+    touching = cell_adjacency(cell_coordinates(congested.select("geohash").distinct())).where("geohash < neighbour")
+    cells = congested.select(*where, "geohash")
+    links = cells.join(touching, "geohash").join(cells.withColumnRenamed("geohash", "neighbour"), [*where, "neighbour"])
+    roots = connected_components(links.select(*where, F.col("geohash").alias("a"), F.col("neighbour").alias("b")), within=where)
+    found = congested.join(roots.withColumnRenamed("node", "geohash"), [*where, "geohash"], "left")
+    return found.withColumn("zone", F.coalesce("root", "geohash")).drop("root")

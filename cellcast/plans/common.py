@@ -64,6 +64,11 @@ def panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_panel(spark, data_dir)
 
 
+def narrow_panel(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
+    """The clean panel with cell, time and demand alone, and the columns in ``more``."""
+    return load_panel(spark, data_dir, ["row_id", "geohash", "day", "time_bucket", "demand", *more])
+
+
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_requests(spark, data_dir)
 

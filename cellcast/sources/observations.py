@@ -88,9 +88,11 @@ def classify_readings(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_panel(raw: DataFrame) -> DataFrame:
+def clean_panel(raw: DataFrame, columns: list[str] = PANEL_COLUMNS) -> DataFrame:
     """The clean labelled panel: one row per accepted ``row_id``.
 
+    ``columns`` are those that the caller reads; only they and ``row_id`` are scanned and shuffled.
+
     Replays are exact copies of their original (every column equal), so a hash
     ``distinct`` keeps one per ``row_id`` independently of order. Its shuffle is keyed by
     the whole row, which includes ``row_id``, so it spreads evenly even when one cell holds
@@ -99,13 +101,13 @@ def clean_panel(raw: DataFrame) -> DataFrame:
     which measured two to three times slower than the hash distinct.)
     """
     checked = classify_readings(raw)
-    accepted = checked.where(F.col("reject_reason").isNull()).select(*PANEL_COLUMNS)
-    return accepted.distinct()
+    accepted = checked.where(F.col("reject_reason").isNull())
+    return accepted.select("row_id", *(c for c in columns if c != "row_id")).distinct()
 
 
-def load_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_panel(spark: SparkSession, data_dir: str, columns: list[str] = PANEL_COLUMNS) -> DataFrame:
     """Clean panel built from the raw ``observations`` table in ``data_dir``."""
-    return clean_panel(read_table(spark, data_dir, "observations"))
+    return clean_panel(read_table(spark, data_dir, "observations"), columns)
 
 
 def normalize_requests(raw: DataFrame) -> DataFrame:

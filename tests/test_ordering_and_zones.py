@@ -25,6 +25,18 @@ def test_positions_do_not_rest_on_exchange_reuse(spark):
         spark.conf.unset("spark.sql.exchange.reuse")
 
 
+def test_positions_survive_coalesce_and_union(spark):
+    cell = F.concat(F.lit("c"), F.col("id") % 7)
+    rows = spark.range(20_000).select(cell.alias("cell"), (F.xxhash64("id") % 100).alias("t"), "id", (F.col("id") % 10).cast("double").alias("x"))
+    by_time = Window.partitionBy("cell").orderBy("t", "id")
+    expected = rows.select("id", F.row_number().over(by_time).alias("place"), F.lag("x").over(by_time).alias("earlier"))
+    found = ordered_sequence(rows, "cell", ["t", "id"], value="x", n_lags=1, num_partitions=8).select("id", "seq", "lag_1")
+    other = spark.range(500).select((-1 - F.col("id")).alias("id"), F.lit(0).cast("long").alias("seq"), F.lit(0.0).alias("lag_1"))
+    for moved in (found.coalesce(2), other.unionAll(found).where("id >= 0")):
+        right = moved.join(expected, "id").where("seq = place and lag_1 <=> earlier")
+        assert right.count() == 20_000
+
+
 def test_long_cells_have_a_place_on_the_grid(spark):
     cells = spark.createDataFrame([("w7zzzzzzzzzz0",), ("w7zzzzzzzzzz1",)], "geohash string")
     a, b = with_grid_index(cells).orderBy("geohash").collect()
