@@ -31,6 +31,14 @@ class ForecastFrames:
     features: list[str]
 
 
+def needed_readings(panel: DataFrame, history_day: int = HISTORY_DAY) -> DataFrame:
+    """The readings that a forecast looks at: those from the history day on, and one of each cell
+    that has only older ones, because such a cell still belongs to the map."""
+    recent = panel.where(F.col("day") >= history_day)
+    older = panel.where(F.col("day") < history_day).groupBy("geohash").agg(F.min_by(F.struct(*panel.columns), "row_id").alias("one"))
+    return recent.unionByName(older.join(recent.select("geohash").distinct(), "geohash", "left_anti").select("one.*"))
+
+
 def build_rows(
     panel: DataFrame,
     requests: DataFrame,
@@ -65,7 +73,7 @@ def build_frames(
     feature (e.g. the leakage-safe cell encoding); kind is 'train' or 'request'.
     """
     feats = list(features or ft.FEATURES)
-    panel = materialize(panel)
+    panel = materialize(needed_readings(panel, history_day))
     train, reqs = build_rows(panel, requests, history_day, rank, clusters)
     for name, table in (extra or {}).items():
         vals = table.select("row_id", "kind", F.col(table.columns[-1]).alias(name))

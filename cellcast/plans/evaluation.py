@@ -11,7 +11,7 @@ from cellcast.operators import seasonal as ss
 from cellcast.operators.history import HISTORY_DAY, history_slice
 from cellcast.plans.common import panel, requests, table, with_views
 from cellcast.plans.profile import truth_table
-from cellcast.session import scratch_path
+from cellcast.session import materialize, scratch_path
 
 # --- shared SQL pieces ---------------------------------------------------------------------
 
@@ -522,8 +522,9 @@ def write_submission_file(forecasts: DataFrame, reqs: DataFrame, out_dir: str) -
     rows = submission_rows(forecasts, reqs)
     good = rows.where(F.col("reason").isNull()).select(F.col("row_id").alias("Index"), "demand")
     sub_path, bad_path = f"{out_dir}/submission", f"{out_dir}/rejected"
-    # one file is the format; the sort is distributed, only the final write is single-task
-    good.orderBy("Index").coalesce(1).write.mode("overwrite").option("header", True).csv(sub_path)
+    # One file is the format. The rows are sorted by many tasks and stored; the one task that
+    # writes the file only reads them in order.
+    materialize(good.orderBy("Index")).coalesce(1).write.mode("overwrite").option("header", True).csv(sub_path)
     rows.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(bad_path)
     return {"submission": sub_path, "rejected": bad_path}
 

@@ -14,6 +14,7 @@ from pyspark.ml.feature import VectorSlicer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellcast.functions.encoding import clip01
 from cellcast.operators import features as ft
 from cellcast.operators import forecasting as fc
 from cellcast.operators import learners as ln
@@ -24,7 +25,7 @@ from cellcast.plans.common import panel, requests, table
 from cellcast.plans.evaluation import BLEND_WEIGHTS, SIX_MEMBER_WEIGHTS, score_runs
 from cellcast.plans.profile import truth_table
 from cellcast.plans.series import target_encode_cells, training_rows
-from cellcast.session import materialize
+from cellcast.session import materialize, scratch_path
 
 _MEMO: dict = {}
 _LOCKS: dict = {}
@@ -32,11 +33,15 @@ _GUARD = threading.Lock()
 
 
 def _key(spark: SparkSession, what: str, data_dir: str, *parts):
-    """Names a result by the state of its input files, so changed data are fitted anew."""
+    """Names a result by the state of its input files, so changed data are fitted anew.
+
+    The files are listed, not read. Each counts once, so that no two changes cancel out.
+    """
     state = []
     for name in ("observations", "requests"):
-        files = table(spark, data_dir, name).select("_metadata.file_path", "_metadata.file_modification_time", "_metadata.file_size")
-        state.append(tuple(files.agg(F.bit_xor(F.xxhash64(*files.columns)), F.count("*")).first()))
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{data_dir.rstrip('/')}/{name}.parquet")
+        each = F.xxhash64("path", "modificationTime", "length")
+        state.append(tuple(files.agg(F.bit_xor(each), F.count("*"), F.sum("length")).first()))
     return (spark.sparkContext.applicationId, what, data_dir, *state, *parts)
 
 
@@ -271,6 +276,66 @@ def run_forecast(
     }
 
 
+# --- choosing rank and features on a holdout ---------------------------------------------------
+
+CANDIDATE_RANKS = (3, 8, 16)
+CANDIDATE_FEATURES = {"full": None, "no_same_slot": NO_SAME_SLOT}
+
+
+# A shallow forest grows all its trees at once, so trying a candidate takes a few jobs.
+PROBE = ln.MemberSpec("forest", dict(numTrees=60, featureSubsetStrategy="0.6", minInstancesPerNode=20, bootstrap=False, maxDepth=7))
+
+
+def with_features(df: DataFrame, held: list[str], wanted: list[str]) -> DataFrame:
+    """Cut the vector column ``features``, which holds ``held``, down to the ``wanted`` ones."""
+    cut = VectorSlicer(inputCol="features", outputCol="_fs", indices=[held.index(f) for f in wanted]).transform(df)
+    return cut.drop("features").withColumnRenamed("_fs", "features")
+
+
+def holdout_error(fit: DataFrame, hold: DataFrame) -> tuple[int, float | None]:
+    """(rows, root mean squared error) of profile plus correction on ``hold``, learnt from ``fit``."""
+    if fit.isEmpty():
+        predicted = hold.withColumn("correction", F.lit(0.0))
+    else:
+        predicted = ln.predict_member(ln.fit_member("probe", fit, 0, spec=PROBE), hold)
+    error = F.col("demand") - clip01(F.col("prof0") + F.col("correction"))
+    return tuple(predicted.agg(F.count("*"), F.sqrt(F.avg(error * error))).first())
+
+
+def run_forecast_selection(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    ranks: tuple[int, ...] = CANDIDATE_RANKS,
+    history_day: int = HISTORY_DAY,
+    members: tuple[str, ...] = tuple(ln.BLEND_MEMBERS),
+    weights: tuple[float, ...] = BLEND_WEIGHTS,
+) -> DataFrame:
+    """Score every profile rank and feature set on a holdout, and forecast with the best.
+
+    A candidate learns from the history day alone, whose curves also give its profile, and is
+    scored on the readings of the day after. Returns one row per candidate. Ties go to the lower
+    rank, then to the full feature set; measured demand is never read. Writes
+    ``<out_dir>/predictions`` (row_id, demand), the forecast made with the choice.
+    """
+    names = list(CANDIDATE_FEATURES)
+    scored = []
+    for rank in sorted(ranks):
+        fr = frames(spark, data_dir, history_day, rank)
+        for name in names:
+            train = with_features(fr.train, fr.features, list(CANDIDATE_FEATURES[name] or fr.features))
+            scored.append((rank, name, *holdout_error(*fc.holdout_parts(train, history_day))))
+    best = min(scored, key=lambda c: (c[3] is None, c[3], c[0], names.index(c[1])))
+    chosen = forecast_predictions(spark, data_dir, history_day, members, weights, best[0], CANDIDATE_FEATURES[best[1]])
+    chosen.write.mode("overwrite").parquet(f"{out_dir}/predictions")
+    return spark.createDataFrame([(*c, c is best) for c in scored], "rank int, feature_set string, n_hold bigint, rmse double, chosen boolean")
+
+
+def select_forecast_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile rank and feature set chosen without the answers, on the early window of the day."""
+    return run_forecast_selection(spark, data_dir, scratch_path(spark, "selection"))
+
+
 # --- ablation -------------------------------------------------------------------------------
 
 ABLATION_SETS = {
@@ -291,14 +356,8 @@ def feature_ablation(
     fr = frames(spark, data_dir, history_day)
     rows = []
     for set_name, feats in ABLATION_SETS.items():
-        idx = [fr.features.index(f) for f in feats]
-
-        def sliced(df):
-            cut = VectorSlicer(inputCol="features", outputCol="_fs", indices=idx).transform(df)
-            return cut.drop("features").withColumnRenamed("_fs", "features")
-
-        models = ln.fit_member(member, sliced(fr.train), n)
-        pred = ln.predict_member(models, sliced(fr.requests.select("row_id", "prof0", "features")))
+        models = ln.fit_member(member, with_features(fr.train, fr.features, feats), n)
+        pred = ln.predict_member(models, with_features(fr.requests.select("row_id", "prof0", "features"), fr.features, feats))
         pred = fc.blend_forecast(pred, ["correction"], [1.0]).withColumn("run_id", F.lit(set_name))
         scored = score_runs(pred, reqs, truth).select(
             F.lit(set_name).alias("feature_set"), F.lit(len(feats)).alias("n_features"), "n_matched", "score"

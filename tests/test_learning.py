@@ -58,3 +58,23 @@ def test_tree_count_at_least_minimum(spark, small_dir):
     t = lj.tree_count(spark, small_dir)
     assert t["n_trees"] >= 120
     assert t["best_iteration"] <= t["rounds_fitted"]
+
+
+def test_changed_files_are_seen_whatever_their_rows(spark, small_dir, tmp_path):
+    """An even number of rows, replaced by as many of the same size."""
+    readings = table(spark, small_dir, "observations").limit(6).toPandas()
+    asked = table(spark, small_dir, "requests").limit(4).toPandas()
+    asked.assign(geohash="w70009").to_parquet(tmp_path / "requests.parquet")
+    for cell in ("w70001", "w70002"):
+        readings.assign(geohash=cell).to_parquet(tmp_path / "observations.parquet", coerce_timestamps="us")
+        assert {r.geohash for r in lj.clusters(spark, str(tmp_path)).collect()} == {cell, "w70009"}
+
+
+def test_rank_and_features_are_chosen_on_the_holdout(spark, small_dir, tmp_path):
+    found = lj.run_forecast_selection(spark, small_dir, str(tmp_path), (8, 3), members=("randomized_forest",), weights=(1.0,)).collect()
+    assert [(r["rank"], r.feature_set) for r in found] == [(3, "full"), (3, "no_same_slot"), (8, "full"), (8, "no_same_slot")]
+    assert len({r.n_hold for r in found}) == 1 and found[0].n_hold > 0
+    best = [r for r in found if r.chosen]
+    assert len(best) == 1 and best[0].rmse == min(r.rmse for r in found)
+    valid = requests(spark, small_dir).where("clock_valid").count()
+    assert spark.read.parquet(f"{tmp_path}/predictions").where("demand between 0 and 1").count() == valid
