@@ -4,8 +4,9 @@ The corpus is a sparse 0/1 matrix with a row per distinct shingle set and a colu
 shingle. The join is its product with itself, computed in blocks:
 
 1. Column blocks find how many rows use each column. A column of one row adds nothing to any
-   overlap and is dropped, which removes most of the matrix.
-2. Row blocks gather what is left. A row can only reach the similarity with someone if it
+   overlap and is dropped, which removes most of the matrix. An entry is sent as its column's
+   hash and its row's place in the batch of texts it comes from, six bytes whatever the size.
+2. The batches gather what is left of their rows. A row can only reach the similarity with someone if it
    shares that part of its own size, so rows below this bound are dropped. For the others,
    any partner must share one of their few rarest columns.
 3. Rows that meet in a rare column form candidate groups. Within a group, tiles of bounded
@@ -31,16 +32,17 @@ from cellcast.llm.components import connected_components
 from cellcast.llm.tables import stored
 from cellcast.llm.words import mix, shingles, signed, small_batches, word_hashes
 
-BLOCK_ENTRIES = 1_000_000
-CUT_BYTES = 2 << 20  # text whose shingles are sorted into column blocks at once
+BLOCK_ENTRIES = 2_000_000
+CUT_BYTES = 4 << 20  # text whose shingles are sorted into column blocks at once
 TILE_ROWS = 512
 HEAVY_SHARE = 256  # a column is heavy if over one in so many rows uses it
-_COLUMN_BITS = np.uint64((1 << 48) - 1)
+_HEAVY = np.uint64(1 << 62)
+_ALWAYS = 255  # stands for the use of a heavy column
 _SEED = np.uint64(0xD6E8FEB86659FD93)
 
 _CATALOG = pa.schema([("id", pa.int64()), ("size", pa.int64()), ("row", pa.int64()), ("col", pa.int64()), ("uses", pa.int64())])
-_BLOCK = pa.schema([("block", pa.int64()), ("rows", pa.binary()), ("sizes", pa.binary()), ("at", pa.binary()), ("low", pa.binary()), ("high", pa.binary())])
-_PART = pa.schema([("part", pa.int64()), ("rows", pa.binary()), ("sizes", pa.binary()), ("at", pa.binary()), ("cols", pa.binary()), ("uses", pa.binary())])
+_BLOCK = pa.schema([("block", pa.int64()), ("batch", pa.int64()), ("at", pa.binary()), ("low", pa.binary()), ("rows", pa.binary()), ("sizes", pa.binary())])
+_PART = pa.schema([*_BLOCK, ("uses", pa.binary())])
 _ALIVE = pa.schema([("row", pa.int64()), ("size", pa.int64()), ("cols", pa.binary()), ("keys", pa.list_(pa.int64()))])
 
 
@@ -78,7 +80,10 @@ def _catalog(width: int) -> Callable:
 
 
 def _column_blocks(width: int, blocks: int, heavy) -> Callable:
-    """Cut each batch of documents into its share of every column block."""
+    """Cut each batch of documents into its share of every column block.
+
+    One more record holds the batch's rows with their sizes and heavy columns.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = heavy.value
@@ -86,93 +91,73 @@ def _column_blocks(width: int, blocks: int, heavy) -> Callable:
             distinct = {row: cols for row, cols in _sets(batch.column(0), width) if len(cols)}
             if not distinct:
                 continue
+            number = batch.column(1)[0].as_py()
             rows = np.fromiter(distinct, np.int64, len(distinct))
             sizes = np.array([len(c) for c in distinct.values()], np.int32)
             cols = np.concatenate(list(distinct.values()))
-            at = np.repeat(np.arange(len(rows), dtype=np.uint32), sizes)
+            at = np.repeat(np.arange(len(rows), dtype=np.uint16 if len(rows) < 1 << 16 else np.uint32), sizes)
+            place = np.searchsorted(common, cols)
+            often = common[np.minimum(place, len(common) - 1)] == cols if len(common) else np.zeros(len(cols), bool)
+            out = [(blocks + number % blocks, number, at[often].tobytes(), place[often].astype(np.uint32).tobytes(), rows.tobytes(), sizes.tobytes())]
+            at, cols = at[~often], cols[~often]
             block = ((cols >> np.uint64(33)) % np.uint64(blocks)).astype(np.int64)
-            if len(common):
-                found = common[np.minimum(np.searchsorted(common, cols), len(common) - 1)] == cols
-                block[found] = blocks + rows[at[found]] % blocks
             order = np.argsort(block, kind="stable")
-            block, at, cols = block[order], at[order], cols[order] & _COLUMN_BITS
-            cuts = np.flatnonzero(np.diff(block)) + 1
-            out = []
-            for a, b in zip([0, *cuts], [*cuts, len(block)], strict=True):
-                used, place = np.unique(at[a:b], return_inverse=True)
-                place = place.astype(np.uint16 if len(used) < 1 << 16 else np.uint32)
-                low, high = cols[a:b].astype(np.uint32), (cols[a:b] >> np.uint64(32)).astype(np.uint16)
-                out.append((int(block[a]), *(x.tobytes() for x in (rows[used], sizes[used], place, low, high))))
+            cuts = np.flatnonzero(np.diff(block[order])) + 1
+            for mine in np.split(order, cuts) if len(order) else []:
+                out.append((int(block[mine[0]]), number, at[mine].tobytes(), cols[mine].astype(np.uint32).tobytes(), None, None))
             yield pa.record_batch([pa.array(x, f.type) for x, f in zip(zip(*out, strict=True), _BLOCK, strict=True)], schema=_BLOCK)
 
     return run
 
 
+def _entries(at: bytes, low: bytes) -> tuple[np.ndarray, np.ndarray]:
+    low = np.frombuffer(low, np.uint32)
+    return np.frombuffer(at, np.uint16 if len(at) == 2 * len(low) else np.uint32), low
+
+
 def _count_uses(blocks: int) -> Callable:
-    """Drop the columns that one row uses; send the others to their rows with their use."""
+    """Drop the columns that one row uses; send the others back to their batches with their use.
+
+    Copies of a set in several batches count as several rows, which only keeps more of them.
+    """
 
     def run(table: pa.Table) -> pa.Table:
-        rows, sizes, cols = [], [], []
-        for r, s, at, low, high in zip(*(table.column(k).to_pylist() for k in range(1, 6)), strict=True):
-            low = np.frombuffer(low, np.uint32)
-            at = np.frombuffer(at, np.uint16 if len(at) == 2 * len(low) else np.uint32)
-            rows.append(np.frombuffer(r, np.int64)[at])
-            sizes.append(np.frombuffer(s, np.int32)[at])
-            cols.append(low.astype(np.uint64) | np.frombuffer(high, np.uint16).astype(np.uint64) << np.uint64(32))
-        rows, sizes, cols = (np.concatenate(x) for x in (rows, sizes, cols))
-        if table.column(0)[0].as_py() >= blocks:
-            uses = np.full(len(cols), 65535, np.uint16)
-        else:
-            order = np.argsort(cols)
-            same = cols[order][1:] == cols[order][:-1]
-            order = order[np.r_[False, same] | np.r_[same, False]]
-            order = order[np.lexsort((rows[order], cols[order]))]
-            new = np.r_[True, (np.diff(cols[order]) != 0) | (np.diff(rows[order]) != 0)][: len(order)]
-            order = order[new]  # a row met in several batches counts once
-            rows, sizes, cols = rows[order], sizes[order], cols[order]
-            _, run_of, count = np.unique(cols, return_inverse=True, return_counts=True)
-            shared = count[run_of] > 1
-            rows, sizes, cols = rows[shared], sizes[shared], cols[shared]
-            uses = np.minimum(count[run_of][shared], 65534).astype(np.uint16)
-        part = rows % blocks
-        order = np.argsort(part, kind="stable")
-        cuts = np.flatnonzero(np.diff(part[order])) + 1
+        chunks = table.to_pylist()
+        if chunks[0]["block"] >= blocks:
+            return pa.table([*table.columns, pa.array([bytes([_ALWAYS]) * (len(c["low"]) // 4) for c in chunks], pa.binary())], schema=_PART)
+        entries = [_entries(c["at"], c["low"]) for c in chunks]
+        _, column, count = np.unique(np.concatenate([low for _, low in entries]), return_inverse=True, return_counts=True)
+        uses = np.minimum(count, _ALWAYS - 1).astype(np.uint8)[column]
         out = []
-        for mine in np.split(order, cuts) if len(order) else []:
-            used, first, place = np.unique(rows[mine], return_index=True, return_inverse=True)
-            out.append((int(part[mine[0]]), *(x.tobytes() for x in (used, sizes[mine][first], place.astype(np.uint32), cols[mine], uses[mine]))))
-        return pa.table([pa.array([x[k] for x in out], f.type) for k, f in enumerate(_PART)], schema=_PART)
+        for chunk, (at, low), mine in zip(chunks, entries, np.split(uses, np.cumsum([len(at) for at, _ in entries])[:-1]), strict=True):
+            shared = mine > 1
+            if shared.any():
+                out.append(chunk | {"at": at[shared].tobytes(), "low": low[shared].tobytes(), "uses": mine[shared].tobytes()})
+        return pa.Table.from_pylist(out, schema=_PART)
 
     return run
 
 
-def _live_rows(percent: int) -> Callable:
-    """Keep rows whose shared columns allow the similarity; name their rarest columns."""
+def _live_rows(blocks: int, percent: int) -> Callable:
+    """Keep rows of a batch whose shared columns allow the similarity; name their rarest columns."""
 
     def run(table: pa.Table) -> pa.Table:
-        rows, sizes, cols, uses = [], [], [], []
-        for r, s, at, c, u in zip(*(table.column(k).to_pylist() for k in range(1, 6)), strict=True):
-            at = np.frombuffer(at, np.uint32)
-            rows.append(np.frombuffer(r, np.int64)[at])
-            sizes.append(np.frombuffer(s, np.int32)[at])
-            cols.append(np.frombuffer(c, np.uint64))
-            uses.append(np.frombuffer(u, np.uint16))
-        rows, sizes, cols, uses = (np.concatenate(x) for x in (rows, sizes, cols, uses))
-        order = np.argsort(rows, kind="stable")
-        cuts = np.flatnonzero(np.diff(rows[order])) + 1
+        at, cols, uses = [], [], []
+        for chunk in table.to_pylist():
+            if chunk["rows"] is not None:
+                rows, sizes = np.frombuffer(chunk["rows"], np.int64), np.frombuffer(chunk["sizes"], np.int32)
+            place, low = _entries(chunk["at"], chunk["low"])
+            at.append(place.astype(np.uint32))
+            cols.append(low | (_HEAVY if chunk["block"] >= blocks else np.uint64(chunk["block"] << 32)))
+            uses.append(np.frombuffer(chunk["uses"], np.uint8))
+        at, cols, uses = (np.concatenate(x) for x in (at, cols, uses))
+        need = -(-percent * sizes.astype(np.int64) // 100)
+        order = np.lexsort((cols, uses, at))
+        bounds = np.searchsorted(at[order], np.arange(len(rows) + 1))
         out = []
-        for a, b in zip([0, *cuts], [*cuts, len(order)], strict=True):
-            size = int(sizes[order[a]])
-            if 100 * (b - a) < percent * size:
-                continue
-            mine = order[a:b]
-            _, once = np.unique(cols[mine], return_index=True)
-            mine = mine[once]
-            if 100 * len(mine) < percent * size:
-                continue
-            mine = mine[np.lexsort((cols[mine], uses[mine]))]
-            rare = len(mine) - -(-percent * size // 100) + 1
-            out.append((int(rows[mine[0]]), size, cols[mine].tobytes(), cols[mine[:rare]].astype(np.int64)))
+        for row in np.flatnonzero(np.diff(bounds) >= need):
+            mine = cols[order[bounds[row] : bounds[row + 1]]]
+            out.append((int(rows[row]), int(sizes[row]), mine.tobytes(), mine[: len(mine) - need[row] + 1].astype(np.int64)))
         return pa.table([pa.array([x[k] for x in out], f.type) for k, f in enumerate(_ALIVE)], schema=_ALIVE)
 
     return run
@@ -246,7 +231,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
       it is null. Rows that share an id but not a text are separate rows of their classes.
     * Other columns are ignored; an empty table gives an empty result.
 
-    Shingles are compared by 48-bit hashes within sets, sets by 64-bit signatures.
+    Shingles are compared by 32-bit hashes within their column block, sets by 64-bit signatures.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
@@ -261,12 +246,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     common = spark.sparkContext.broadcast(np.sort(heavy.view(np.uint64)))
 
     live = stored(
-        texts.select("text")
+        texts.select("text", F.monotonically_increasing_id().alias("number"))
         .mapInArrow(_column_blocks(width, blocks, common), _ddl(_BLOCK))
         .groupBy("block")
         .applyInArrow(_count_uses(blocks), _ddl(_PART))
-        .groupBy("part")
-        .applyInArrow(_live_rows(percent), _ddl(_ALIVE)),
+        .groupBy("batch")
+        .applyInArrow(_live_rows(blocks, percent), _ddl(_ALIVE))
+        .dropDuplicates(["row"]),  # copies of a set from several batches
         "live-rows",
     )
     keys = live.select("row", F.explode("keys").alias("key"))
