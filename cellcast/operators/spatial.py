@@ -41,15 +41,19 @@ def cell_coordinates(cells: DataFrame) -> DataFrame:
     """(geohash, lat, lon, ix, iy, xbits, ybits, valid_cell) for each distinct cell.
 
     lat/lon are the centre of the cell's geohash rectangle; a cell with a character outside
-    the base-32 alphabet gets (0, 0) and no grid index.
+    the base-32 alphabet gets (0, 0) and no grid index. Cells too long for a grid index have a
+    centre, which their first characters give as exactly as a double can hold it.
     """
-    idx = gh.with_grid_index(cells.select("geohash"))
+    head, tail = F.substring("geohash", 1, gh.MAX_LENGTH), F.expr(f"substring(geohash, {gh.MAX_LENGTH + 1})")
+    idx = gh.with_grid_index(cells.select("geohash", head.alias("head")), "head")
+    known = F.col("valid_cell") & (F.translate(tail, gh.BASE32, "") == "")
+    idx = idx.withColumns({"known": known, "valid_cell": known & (F.length("geohash") <= gh.MAX_LENGTH)})
     return idx.select(
         "geohash",
-        F.when(F.col("valid_cell"), gh.centre_lat(F.col("iy"), F.col("ybits")))
+        F.when(F.col("known"), gh.centre_lat(F.col("iy"), F.col("ybits")))
         .otherwise(0.0)
         .alias("lat"),
-        F.when(F.col("valid_cell"), gh.centre_lon(F.col("ix"), F.col("xbits")))
+        F.when(F.col("known"), gh.centre_lon(F.col("ix"), F.col("xbits")))
         .otherwise(0.0)
         .alias("lon"),
         "ix",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cellcast.functions.clock import slot_end
 from cellcast.functions.geohash import with_grid_index
 from cellcast.operators.sequence import ordered_sequence
+from cellcast.operators.spatial import cell_coordinates
 from cellcast.sources.csv_uploads import classify_lines
 
 
@@ -44,6 +45,15 @@ def test_long_cells_have_a_place_on_the_grid(spark):
     assert max(abs(a.ix - b.ix), abs(a.iy - b.iy)) == 1
 
 
+def test_cells_of_any_length_have_a_centre(spark):
+    cells = ["w7zzzz", "w7zzzz" + "0" * 18, "w7zzzz" + "0" * 40, "w7zzzz" + "0" * 40 + "a", "w7zzza", ""]
+    found = {r.geohash: r for r in cell_coordinates(spark.createDataFrame([(c,) for c in cells], "geohash string")).collect()}
+    assert (found[cells[2]].lat, found[cells[2]].lon) == pytest.approx((found[cells[1]].lat, found[cells[1]].lon), abs=1e-12)
+    assert found[cells[2]].lat == pytest.approx(found[cells[0]].lat, abs=0.01) and found[cells[0]].lat != 0
+    assert [(found[c].lat, found[c].lon) for c in cells[3:]] == [(0, 0)] * 3
+    assert [found[c].valid_cell for c in cells] == [True, True, False, False, False, False]
+
+
 def test_slot_end_is_utc_in_any_session(spark):
     before = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
