@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellcast.llm.tables import apart, bucket_filter, key_bucket, stored
+from cellcast.llm.tables import apart, bucket_filter, key_bucket, stored, without_ids
 
 KINDS = ("email", "ip", "card", "phone", "term")
 _MAIL = "A-Za-z0-9._%+-"
@@ -21,7 +21,8 @@ PATTERNS = {
 }
 _BYTE = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 _LABEL = {"email": "[email]", "ip": "[ip]", "card": "[card]", "phone": "[phone]", "term": "[term]"}
-_WORD = r"[\p{L}\p{N}_]"
+_WORD = r"[\p{L}\p{N}_]++"
+PART_SPANS = 256
 
 
 def _valid(kind: str, span: Column) -> Column:
@@ -40,56 +41,81 @@ def _check(kind: str) -> Callable[[Column], Column]:
     return lambda span: _valid(kind, span)
 
 
-def _matches(text: Column, pattern: Column, kind: str) -> Column:
-    """(start, kind number, end, value) of every match: the texts between matches give the places."""
-    values = F.regexp_extract_all(text, pattern, F.lit(0))
-    between = F.split(text, pattern, -1)
-    none = F.expr("cast(array() as array<struct<start:int,kind:int,end:int,value:string>>)")
+def _matches(text: Column, pattern: str, kind: str) -> Column:
+    """(start, kind number, end, value) of every match: the texts between matches give the places.
 
-    def add(done: Column, at: Column) -> Column:
-        start = done["at"] + F.length(F.get(between, at))
-        end = start + F.length(F.get(values, at))
-        span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"), F.get(values, at).alias("value"))
-        return F.struct(end.alias("at"), F.concat(done["out"], F.array(span)).alias("out"))
-
-    places = F.sequence(F.lit(0), F.size(values) - 1)
-    found = F.aggregate(places, F.struct(F.lit(0).alias("at"), none.alias("out")), add, lambda done: done["out"])
-    return F.when(F.regexp_like(text, pattern), found).otherwise(none)
+    Spans are gathered in parts of ``PART_SPANS``, so a text full of matches stays linear. The
+    texts and matches reach the steps as elements: a step would search again for outer ones.
+    """
+    span_type = "struct<start:int,kind:int,end:int,value:string>"
+    pieces = F.zip_with(
+        F.split(text, F.lit(pattern), -1),
+        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
+        lambda before, value: F.struct(F.length(before).alias("before"), value.alias("value")),
+    )
+
+    def add(done: Column, piece: Column) -> Column:
+        start = done["at"] + piece["before"]
+        end = start + F.length(piece["value"])
+        span = F.array(F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"), piece["value"].alias("value")))
+        full = F.size(done["part"]) >= PART_SPANS
+        part = F.when(full, span).otherwise(F.concat(done["part"], span))
+        parts = F.when(full, F.concat(done["parts"], F.array(done["part"]))).otherwise(done["parts"])
+        return F.struct(end.alias("at"), part.alias("part"), parts.alias("parts"))
+
+    none = F.expr(f"cast(array() as array<{span_type}>)")
+    start = F.struct(F.lit(0).alias("at"), none.alias("part"), F.expr(f"cast(array() as array<array<{span_type}>>)").alias("parts"))
+    found = F.aggregate(pieces, start, add, lambda done: F.flatten(F.concat(done["parts"], F.array(done["part"]))))
+    # The piece after the last match has no value.
+    return F.when(F.regexp_like(text, F.lit(pattern)), F.filter(found, lambda span: span["value"].isNotNull())).otherwise(none)
 
 
 def format_spans(text: Column) -> Column:
     """Spans of e-mail and IP addresses, card numbers (with a right check digit) and phones."""
-    found = [F.filter(_matches(text, F.lit(p), kind), _check(kind)) for kind, p in PATTERNS.items()]
+    found = [F.filter(_matches(text, p, kind), _check(kind)) for kind, p in PATTERNS.items()]
     return F.concat(*found)
 
 
 def _words(text: Column) -> Column:
-    return F.array_distinct(F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}_]+"), lambda w: w != ""))
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(_WORD), F.lit(0)), F.lower))
+
+
+def _one_of_each(found: DataFrame) -> DataFrame:
+    """Leave one document of each text, so that copies are no evidence for its words."""
+    text = found.select("id", F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
+    first = text.groupBy("a", "b").agg(F.min("id").alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    copies = stored(text.join(apart(first), ["a", "b"]).where("id <> first").select("id").distinct(), "copies")
+    return without_ids(found, "id", copies)
 
 
 def disclosing_terms(found: DataFrame, min_docs: int, min_share: float, min_bits: float) -> DataFrame:
     """(id, terms): the terms of each document that point to one protected value.
 
-    For a value v that ``min_docs`` documents hold, all words that as many of them share are
-    candidates, wherever they stand. Corpus counts then tell how much a word says about v:
+    For a value v that ``min_docs`` different texts hold, all words that as many of them share
+    are candidates, wherever they stand. Corpus counts then tell how much a word says about v:
     P(v | word), which must reach ``min_share``, and log2 P(v | word) / P(v), its information
-    in bits, which must reach ``min_bits``.
+    in bits, which must reach ``min_bits``. Copies of a text count once.
+
+    Values that the same texts hold, as in a copied address list, share their words' counts and
+    are compared as one.
     """
-    total = found.count()
-    values = found.where(F.size("spans") > 0).select("id", F.explode("spans.value").alias("value"))
+    texts = _one_of_each(found)
+    total = texts.count()
+    values = texts.where(F.size("spans") > 0).select("id", F.explode("spans.value").alias("value"))
     values = stored(values.select("id", F.lower("value").alias("value")).distinct(), "values")
-    holders = values.groupBy("value").agg(F.count("*").alias("holders")).where(F.col("holders") >= min_docs)
+    same = [F.bit_xor(F.xxhash64("id")).alias("a"), F.bit_xor(F.xxhash64(F.lit(1), "id")).alias("b")]
+    holders = values.groupBy("value").agg(F.count("*").alias("holders"), *same).where(F.col("holders") >= min_docs)
     # Even a word that only occurs with a more common value says too little about it.
     holders = holders.where(F.log2(total / F.col("holders")) >= min_bits)
+    holders = holders.groupBy("holders", "a", "b").agg(F.min("value").alias("value")).select("value", "holders")
     held = stored(values.join(apart(holders), "value"), "shared-values")
     most = held.agg(F.coalesce(F.max("holders"), F.lit(0))).first()[0]
 
     # Each word is counted within its task first, so common words cost no more than rare ones.
-    words = found.select("id", F.explode(_words(F.col("text"))).alias("word"))
-    counts = words.groupBy("word").agg(F.count("*").alias("n"))
+    counts = texts.select(F.explode(_words(F.col("text"))).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
     # A word in more documents than this cannot reach the share with any value.
     counts = stored(counts.where((F.col("n") >= min_docs) & (most / F.col("n") >= min_share)), "word-counts")
-    holding = found.withColumn("_bucket", key_bucket(F.col("id"))).join(bucket_filter(held, F.col("id")), "_bucket")
+    holding = texts.withColumn("_bucket", key_bucket(F.col("id"))).join(bucket_filter(held, F.col("id")), "_bucket")
     near = holding.select("id", F.explode(_words(F.col("text"))).alias("word"))
     near = near.withColumn("_bucket", key_bucket(F.col("word"))).join(bucket_filter(counts, F.col("word")), "_bucket")
     near = near.select("id", "word").distinct().join(apart(counts), "word")
@@ -98,7 +124,8 @@ def disclosing_terms(found: DataFrame, min_docs: int, min_share: float, min_bits
     share = F.col("both") / F.col("n")
     telling = pairs.where((share >= min_share) & (F.log2(share * total / F.col("holders")) >= min_bits))
     telling = stored(telling.select("word").distinct(), "telling-words")
-    uses = words.withColumn("_bucket", key_bucket(F.col("word"))).join(bucket_filter(telling, F.col("word")), "_bucket")
+    uses = found.select("id", F.explode(_words(F.col("text"))).alias("word"))
+    uses = uses.withColumn("_bucket", key_bucket(F.col("word"))).join(bucket_filter(telling, F.col("word")), "_bucket")
     return uses.join(apart(telling), "word").groupBy("id").agg(F.collect_set("word").alias("terms"))
 
 
@@ -121,23 +148,21 @@ def sanitise(
 
     * A null text is an empty one. Rows with a null id are only searched for known formats.
     * Rows that share an id count as one document and share their terms.
+    * Exact copies of a text are one piece of evidence, but each gets its spans.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).alias("id"), text.alias("text"))
-    found = rows.withColumn("spans", format_spans(F.col("text")))
-    terms = stored(disclosing_terms(found.where("id is not null"), min_docs, min_share, min_bits), "terms")
+    rows = stored(rows.withColumn("spans", format_spans(F.col("text"))), "known-formats")
+    terms = stored(disclosing_terms(rows.where("id is not null"), min_docs, min_share, min_bits), "terms")
 
     hit = bucket_filter(terms, F.col("id")).withColumn("near", F.lit(True))
     marked = rows.withColumn("_bucket", key_bucket(F.col("id"))).join(hit, "_bucket", "left")
     # Only documents whose id shares a bucket with a document that has terms are shuffled.
-    some = marked.where("near").join(terms, "id", "left").select("id", "text", "terms")
-    rest = marked.where("near is null").select("id", "text", F.lit(None).cast("array<string>").alias("terms"))
-    quoted = F.array_join(F.col("terms"), "|")
-    pattern = F.concat(F.lit(rf"(?iu)(?<!{_WORD})(?:"), quoted, F.lit(rf")(?!{_WORD})"))
-    none = F.expr("cast(array() as array<struct<start:int,kind:int,end:int,value:string>>)")
-    base = format_spans(F.col("text"))
-    spans = some.withColumn("base", base).select("id", "text", F.concat("base", F.when(F.col("terms").isNull(), none).otherwise(_outside(_matches(F.col("text"), pattern, "term"), F.col("base")))).alias("spans"))
-    spans = rest.select("id", "text", base.alias("spans")).unionAll(spans).withColumn("spans", F.array_sort("spans"))
+    some = marked.where("near").join(terms, "id", "left")
+    named = F.filter(_matches(F.col("text"), _WORD, "term"), lambda span: F.array_contains(F.col("terms"), F.lower(span["value"])))
+    named = F.when(F.col("terms").isNotNull(), F.concat("spans", _outside(named, F.col("spans")))).otherwise(F.col("spans"))
+    spans = marked.where("near is null").select("id", "text", "spans").unionAll(some.select("id", "text", named.alias("spans")))
+    spans = spans.withColumn("spans", F.array_sort("spans"))
     labels = F.array(*(F.lit(_LABEL[k]) for k in KINDS))
 
     def replace(done: Column, x: Column) -> Column:

@@ -67,6 +67,20 @@ def test_short_names_far_from_the_value(spark):
     assert clean[64] == "ask [term]" and clean[65] == "Libra" and clean[10] == texts[10]
 
 
+def test_copies_of_a_text_are_no_evidence(spark):
+    texts = ["ordinary matters reach me@example.com"] * 10 + [f"today filler{k} writes" for k in range(80)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert {r.clean_text for r in sanitise(df).where("doc_id < 10").collect()} == {"ordinary matters reach [email]"}
+
+
+def test_a_long_address_list(spark):
+    people = " ".join(f"name{k}@example.com" for k in range(2000))
+    texts = [f"Zorbulon filler{k} {people}" for k in range(4)] + [f"today filler{k} writes" for k in range(80)] + ["zorbulon"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    clean = {r.doc_id: r.clean_text for r in sanitise(df).collect()}
+    assert clean[0] == f"[term] filler0 {' '.join(['[email]'] * 2000)}" and clean[84] == "[term]"
+
+
 def test_secrets(spark):
     key = "q7Zk2XvB9pLr4TtWm8NcYd3s"
     texts = [None, "", f'API_KEY = "{key}" É', "token=abc password: aaaaaaaa", "AKIA" + "Q1" * 6 + " AKIASHORT", "f" * 31 + " " + "0f" * 16, f"see {key}.", "3f2b8c1e-9a4d-4e6f-8b7a-1c2d3e4f5a6b", "unbelievablyinternationalisation2"]
