@@ -8,9 +8,13 @@ from __future__ import annotations
 import random
 from hashlib import sha256
 
-from cellcast.llm.decontamination import leaked_items
+import numpy as np
+import pyarrow as pa
+
+from cellcast.llm.decontamination import align, leaked_items
 from cellcast.llm.toxicity import Fit, fit_toxicity, score_toxicity
 from cellcast.llm.warc import assemble_captures, capture_index, read_records, write_captures
+from cellcast.llm.words import word_hashes
 from cellcast.session import scratch_path
 
 RNG = random.Random(7)
@@ -61,6 +65,34 @@ def test_copies_with_every_fifth_word_replaced_are_found(spark):
         assert found == {k: 0.71 for k in range(6)} | {6: 1.0 for _ in more}
 
 
+def test_copies_without_a_run_of_four_words_are_found(spark):
+    item = salad(40)
+    texts = [salad(50) + [w if k % n < n - 1 else f"new{k}" for k, w in enumerate(item)] + salad(50) for n in (3, 4)]
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate([*texts, salad(140)])], "doc_id bigint, text string")
+    test = spark.createDataFrame([(1, " ".join(item))], "item_id bigint, text string")
+    assert {r.doc_id for r in leaked_items(docs, test).collect()} == {0, 1}
+
+
+def test_edited_copies_against_full_alignment(spark):
+    items = [salad(n) for n in (6, 15, 40, 80)]
+    texts = []
+    for k in range(400):
+        edits = RNG.uniform(0, 0.45)
+        copy = []
+        for word in items[k % 4]:
+            kind = RNG.choice("rdi") if RNG.random() < edits else ""  # replaced, left out, one added
+            copy += {"": [word], "r": salad(1), "d": [], "i": [word, *salad(1)]}[kind]
+        texts.append(" ".join(salad(30) + copy + salad(30)))
+    hashed = [[w[a:b] for _, at, w in word_hashes(pa.array(rows)) for a, b in zip(at[:-1], at[1:], strict=True)] for rows in (texts, [" ".join(i) for i in items])]
+    scores = {(d, i): align(item, words)[0] / (2 * len(item)) for d, words in enumerate(hashed[0]) for i, item in enumerate(hashed[1])}
+    expected = {pair for pair, score in scores.items() if score >= 0.5}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    test = spark.createDataFrame([(k, " ".join(i)) for k, i in enumerate(items)], "item_id bigint, text string")
+    found = {(r.doc_id, r.item_id): r.score for r in leaked_items(docs, test).collect()}
+    assert all(np.isclose(score, scores[pair]) for pair, score in found.items())
+    assert len(expected) > 200 and found.keys() <= expected and len(found) >= 0.97 * len(expected)
+
+
 def test_archive_round_trip(spark):
     tricky = "É\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\n" + "x" * 100
     pages = [(1, "http://a/ b\r\n", tricky), (2, None, tricky), (3, "http://c", None), (4, "http://c", "short"), (5, "http://d", "short"), (6, "http://a", tricky)]
