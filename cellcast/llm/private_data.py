@@ -22,7 +22,7 @@ PATTERNS = {
 _BYTE = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 _LABEL = {"email": "[email]", "ip": "[ip]", "card": "[card]", "phone": "[phone]", "term": "[term]"}
 _WORD = r"[\p{L}\p{N}_]++"
-PART_SPANS = 256
+BLOCK_SPANS = 32
 
 
 def _valid(kind: str, span: Column) -> Column:
@@ -44,28 +44,36 @@ def _check(kind: str) -> Callable[[Column], Column]:
 def _matches(text: Column, pattern: str, kind: str) -> Column:
     """(start, kind number, end, value) of every match: the texts between matches give the places.
 
-    Spans are gathered in parts of ``PART_SPANS``, so a text full of matches stays linear. The
-    texts and matches reach the steps as elements: a step would search again for outer ones.
+    Each step of an aggregate copies what it has gathered, so places are added up within blocks
+    of ``BLOCK_SPANS`` and then from block to block; long lists of matches stay cheap. Lists reach
+    the steps as variables, since a step would work out an outer expression again.
     """
-    span_type = "struct<start:int,kind:int,end:int,value:string>"
+    none = F.expr("cast(array() as array<struct<start:int,kind:int,end:int,value:string>>)")
     pieces = F.zip_with(
         F.split(text, F.lit(pattern), -1),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
         lambda before, value: F.struct(F.length(before).alias("before"), value.alias("value")),
     )
 
+    def cut(found: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.floor((F.size(found) - 1) / BLOCK_SPANS).cast("int"))
+        return F.transform(numbers, lambda k: F.slice(found, k * BLOCK_SPANS + 1, F.lit(BLOCK_SPANS)))
+
+    def length(block: Column) -> Column:
+        return F.aggregate(block, F.lit(0), lambda done, x: done + x["before"] + F.coalesce(F.length(x["value"]), F.lit(0)))
+
     def add(done: Column, piece: Column) -> Column:
         start = done["at"] + piece["before"]
         end = start + F.length(piece["value"])
-        span = F.array(F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"), piece["value"].alias("value")))
-        full = F.size(done["part"]) >= PART_SPANS
-        part = F.when(full, span).otherwise(F.concat(done["part"], span))
-        parts = F.when(full, F.concat(done["parts"], F.array(done["part"]))).otherwise(done["parts"])
-        return F.struct(end.alias("at"), part.alias("part"), parts.alias("parts"))
-
-    none = F.expr(f"cast(array() as array<{span_type}>)")
-    start = F.struct(F.lit(0).alias("at"), none.alias("part"), F.expr(f"cast(array() as array<array<{span_type}>>)").alias("parts"))
-    found = F.aggregate(pieces, start, add, lambda done: F.flatten(F.concat(done["parts"], F.array(done["part"]))))
+        span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"), piece["value"].alias("value"))
+        return F.struct(end.alias("at"), F.concat(done["out"], F.array(span)).alias("out"))
+
+    def spans(blocks: Column) -> Column:
+        begins = F.aggregate(F.transform(blocks, length), F.array(F.lit(0)), lambda done, n: F.concat(done, F.array(F.element_at(done, -1) + n)))
+        placed = F.zip_with(blocks, begins, lambda block, at: F.aggregate(block, F.struct(at.alias("at"), none.alias("out")), add, lambda done: done["out"]))
+        return F.flatten(F.filter(placed, lambda block: block.isNotNull()))
+
+    found = F.get(F.transform(F.transform(F.array(pieces), cut), spans), F.lit(0))
     # The piece after the last match has no value.
     return F.when(F.regexp_like(text, F.lit(pattern)), F.filter(found, lambda span: span["value"].isNotNull())).otherwise(none)
 
