@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import mmap
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -10,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellcast.llm.words import mix, word_hashes
+from cellcast.llm.words import mix, small_batches, word_hashes
 
 _PAIR, _SKIP = np.uint64(0xA24BAED4963EE407), np.uint64(0x9FB21C651E98DF25)
 
@@ -83,13 +84,25 @@ def _ftrl(examples: list[tuple[np.ndarray, int]], fit: Fit) -> Weights:
     return Weights(used, w[used], float(w[-1]))
 
 
+def _kept_apart(parts: list[np.ndarray]) -> list[np.ndarray]:
+    """The same arrays in memory of their own, which the system gets back when they are dropped.
+
+    A Python worker outlives its task and would otherwise keep the examples' memory.
+    """
+    bounds = np.cumsum([0, *(len(p) for p in parts)])
+    whole = np.frombuffer(mmap.mmap(-1, 4 * max(1, int(bounds[-1]))), np.int32)
+    for part, a in zip(parts, bounds[:-1], strict=True):
+        whole[a : a + len(part)] = part
+    return [whole[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+
+
 def _train(fit: Fit) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
-        for batch in batches:
+        for batch in small_batches(batches, 2, 2 << 20):
             keys, labels = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            for row, found in _features(batch.column(2), fit.bits):
-                rows.append((keys[row], labels[row], np.append(np.unique(found), 1 << fit.bits).astype(np.int32)))
+            found = [np.append(np.unique(f), 1 << fit.bits).astype(np.int32) for _, f in _features(batch.column(2), fit.bits)]
+            rows += zip(keys, labels, _kept_apart(found), strict=True)
         if rows:
             rows.sort(key=lambda r: (r[0], r[1]))  # the order of arrival may differ between runs
             model = _ftrl([(found, label) for _, label, found in rows], fit)
