@@ -77,56 +77,87 @@ def count_words(texts: DataFrame) -> tuple[DataFrame, Vocabulary]:
     return counts, Vocabulary(words[order], times[order], tokens, distinct)
 
 
-def _segments(bounds: np.ndarray, words: np.ndarray, every: int) -> np.ndarray:
-    """(start, end) of one stretch in ``every`` of each text, from an offset that varies."""
+def _encode(vocabulary) -> Callable:
+    """The model's symbols of some megabytes of texts a row, with the bounds of the texts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lookup = _Lookup(vocabulary.value.words[: recurrent.SYMBOLS - 1])
+        for batch in small_batches(batches, 0):
+            words, bounds = _tokens(batch.column(0))
+            row = (lookup(words) + 1).astype(np.uint16).tobytes(), bounds.tobytes()
+            yield pa.record_batch([pa.array([x], pa.binary()) for x in row], names=["symbols", "bounds"])
+
+    return run
+
+
+def _segments(bounds: np.ndarray, symbols: np.ndarray, every: int, turn: int) -> np.ndarray:
+    """(start, end) of one stretch in ``every`` of each text; the next turn takes the next ones."""
     out = [np.zeros((0, 2), np.int64)]
     for a, b in zip(bounds[:-1], bounds[1:], strict=True):
-        first = a + SEGMENT * int((words[a] ^ np.uint64(b - a)) % np.uint64(every))
+        varied = int(symbols[a]) ^ int(b - a)
+        first = a + SEGMENT * ((varied + turn) % every)
         start = np.arange(first, b, SEGMENT * every)
         out.append(np.stack([start, np.minimum(start + SEGMENT, b)], axis=1))
     return np.concatenate(out)
 
 
-def _learn(vocabulary, every: int) -> Callable:
+def _learn(start, every: int, turn: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = vocabulary.value
-        lookup = _Lookup(known.words[: recurrent.SYMBOLS - 1])
-        params = recurrent.initial(known.symbol_counts())
-        squares = {k: np.zeros_like(v) for k, v in params.items()}
+        params, squares = ({k: v.copy() for k, v in part.items()} for part in start.value)
         seen = 0
-        for batch in small_batches(batches, 0):
-            words, bounds = _tokens(batch.column(0))
-            cuts = _segments(bounds, words, every)
-            if len(cuts):
-                symbols = np.concatenate([lookup(words[a:b]) + 1 for a, b in cuts])
-                recurrent.learn(params, squares, symbols, np.r_[0, np.cumsum(cuts[:, 1] - cuts[:, 0])])
-                seen += len(symbols)
+        for batch in batches:
+            for row in zip(*batch.columns, strict=True):
+                symbols, bounds = (np.frombuffer(x.as_buffer(), t) for x, t in zip(row, (np.uint16, np.int64), strict=True))
+                cuts = _segments(bounds, symbols, every, turn)
+                if len(cuts):
+                    mine = np.concatenate([symbols[a:b] for a, b in cuts]).astype(np.int64)
+                    recurrent.learn(params, squares, mine, np.r_[0, np.cumsum(cuts[:, 1] - cuts[:, 0])])
+                    seen += len(mine)
         if seen:
-            values = [(seen * v.astype(np.float64)).tobytes() for v in params.values()]
-            yield pa.record_batch([pa.array(list(params)), pa.array([float(seen)] * len(params)), pa.array(values, pa.binary())], names=["part", "weight", "total"])
+            yield _sums({(kind, k): (float(seen), seen * v.astype(np.float64)) for kind, part in enumerate((params, squares)) for k, v in part.items()})
 
     return run
 
 
-def _add_up(table: pa.Table) -> pa.Table:
-    total = sum(np.frombuffer(x.as_buffer()) for chunk in table["total"].chunks for x in chunk)
-    return pa.table({"part": table["part"][:1], "weight": [sum(table["weight"].to_pylist())], "total": pa.array([total.tobytes()], pa.binary())})
+def _sums(found: dict[tuple[int, str], tuple[float, np.ndarray]]) -> pa.RecordBatch:
+    columns = [k for k, _ in found], [name for _, name in found], [w for w, _ in found.values()], [v.tobytes() for _, v in found.values()]
+    return pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.string(), pa.float64(), pa.binary()), strict=True)], names=["kind", "part", "weight", "total"])
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One sum per weight matrix, however many rows a task gets."""
+    found = {}
+    for batch in batches:
+        for kind, part, weight, total in zip(*batch.columns, strict=True):
+            key = kind.as_py(), part.as_py()
+            before = found.get(key, (0.0, 0.0))
+            found[key] = before[0] + weight.as_py(), before[1] + np.frombuffer(total.as_buffer())
+    if found:
+        yield _sums(found)
 
 
-def fit_recurrent(texts: DataFrame, vocabulary: Vocabulary, every: int = 1) -> recurrent.Params:
-    """Fit the model on the ``text`` column: each task learns from its texts, and the results
-    are averaged by the tokens seen.
+def fit_recurrent(texts: DataFrame, vocabulary: Vocabulary, every: int = 1, rounds: int = 4) -> recurrent.Params:
+    """Fit the model on the ``text`` column in ``rounds``: in each, every task goes on from the
+    common weights with its share of the texts, and the results are averaged by the tokens seen.
 
-    Every token is learnt from, in stretches of a few windows side by side. A larger ``every``
-    is quicker: it takes one stretch in so many of each text, at a place that varies.
+    Each token is learnt from in one of the rounds, in stretches of a few windows side by side.
+    A larger ``every`` is quicker: it takes one stretch in so many of each text.
     """
-    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
-    schema = "part string, weight double, total binary"
-    found = texts.select("text").mapInArrow(_learn(shared, every), schema)
-    some = found.withColumn("lot", F.spark_partition_id() % 64).groupBy("part", "lot").applyInArrow(_add_up, schema)
-    rows = some.groupBy("part").applyInArrow(_add_up, schema).collect()  # one row per weight matrix
+    context = texts.sparkSession.sparkContext
+    words = context.broadcast(vocabulary)
+    encoded = stored(texts.select("text").mapInArrow(_encode(words), "symbols binary, bounds binary"), "symbols")
     params = recurrent.initial(vocabulary.symbol_counts())
-    return params | {r.part: (np.frombuffer(r.total) / r.weight).astype(np.float32).reshape(recurrent.PARTS[r.part]) for r in rows}
+    squares = {k: np.zeros_like(v) for k, v in params.items()}
+    schema = "kind int, part string, weight double, total binary"
+    for turn in range(rounds):
+        start = context.broadcast((params, squares))
+        found = stored(encoded.mapInArrow(_learn(start, every * rounds, turn), schema), "weights")
+        some = found.repartition(F.spark_partition_id() % 64).mapInArrow(_add_up, schema)
+        for r in some.repartition(1).mapInArrow(_add_up, schema).collect():  # one row per weight matrix
+            mean = np.frombuffer(r.total) / r.weight
+            (params, squares)[r.kind][r.part] = mean.astype(np.float32).reshape(recurrent.PARTS[r.part])
+        start.destroy()
+    return params
 
 
 def _score(vocabulary, params) -> Callable:

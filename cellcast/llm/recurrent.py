@@ -11,7 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 
 HIDDEN = 12
-CLASSES, MEMBERS = 32, 32
+CLASSES, MEMBERS = 40, 40
 SYMBOLS = CLASSES * MEMBERS
 WINDOW = 20
 GROUP = 512
@@ -137,7 +137,7 @@ def _windows(symbols: np.ndarray, bounds: np.ndarray, group: int) -> Iterator[tu
             yield mine, start == 0, symbols[np.where(live, bounds[mine] + steps[:, None], 0)], live
 
 
-def learn(p: Params, squares: Params, symbols: np.ndarray, bounds: np.ndarray, rate: float = 0.1, group: int = 128) -> None:
+def learn(p: Params, squares: Params, symbols: np.ndarray, bounds: np.ndarray, rate: float = 0.3, group: int = 128) -> None:
     """One pass over the texts: truncated backpropagation with per-weight step sizes (Adagrad)."""
     h = np.zeros((0, HIDDEN), np.float32)
     for mine, first, ids, live in _windows(symbols, bounds, group):

@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from cellcast.llm import recurrent
-from cellcast.llm.language_model import score_texts
+from cellcast.llm.language_model import _segments, score_texts
 
 
 def test_scores_of_odd_texts(spark):
@@ -44,3 +44,11 @@ def test_probabilities_add_up_and_learning_helps():
     for _ in range(10):
         recurrent.learn(params, squares, cycle, bounds)
     assert recurrent.log_likelihood(params, cycle, bounds).sum() > 0.5 * untrained
+
+
+def test_all_turns_take_every_token_once():
+    bounds = np.array([0, 1, 62, 62 + 1000])
+    symbols = np.arange(bounds[-1]) % 7
+    cuts = np.concatenate([_segments(bounds, symbols, 4, turn) for turn in range(4)])
+    taken = np.concatenate([np.arange(a, b) for a, b in cuts])
+    assert sorted(taken) == list(range(bounds[-1]))
