@@ -9,7 +9,7 @@ from cellcast.functions.clock import FEED_EPOCH, slot_end
 from cellcast.functions.encoding import day_of_week as dow_expr
 from cellcast.operators import history as hs
 from cellcast.plans.common import history, panel, requests, table, with_views
-from cellcast.sources.observations import PANEL_COLUMNS
+from cellcast.sources.observations import PANEL_COLUMNS, accepted_readings, load_panel
 
 # --- ingest view and time keys -------------------------------------------------------------
 
@@ -47,7 +47,9 @@ FROM (SELECT day FROM P UNION SELECT day FROM R)"""
 
 def day_of_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekday index (day - 1) mod 7 of every day number in the panel or the requests."""
-    days = panel(spark, data_dir).select("day").union(requests(spark, data_dir).select("day")).distinct()
+    # Replays add no day, so they may stay.
+    seen = accepted_readings(table(spark, data_dir, "observations"), ["day"]).select("day")
+    days = seen.union(requests(spark, data_dir).select("day")).distinct()
     return days.select("day", dow_expr(F.col("day")).alias("dow"))
 
 
