@@ -65,7 +65,7 @@ GROUP BY day"""
 
 def late_arrival_report(spark: SparkSession, data_dir: str, late_after_s: int = 3600) -> DataFrame:
     """Per day: readings, readings later than ``late_after_s`` after their slot, worst delay."""
-    p = panel(spark, data_dir)
+    p = load_panel(spark, data_dir, ["day", "time_bucket", "received_at"])
     delay = (F.unix_micros("received_at") - F.unix_micros(slot_end(F.col("day"), F.col("time_bucket")))) / 1e6
     d = p.select("day", delay.alias("delay"))
     return d.groupBy("day").agg(
