@@ -272,7 +272,7 @@ def approx_cell_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10
 
 def approx_distinct_cells(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct active cells per day (HyperLogLog++, relative std ``rsd``)."""
-    p = panel(spark, data_dir)
+    p = load_panel(spark, data_dir, ["geohash", "demand"])
     return p.groupBy("day").agg(
         F.count("*").alias("n_rows"), F.approx_count_distinct("geohash", rsd).alias("approx_cells")
     )
