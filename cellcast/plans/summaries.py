@@ -232,24 +232,32 @@ FROM B LEFT JOIN M_road_type USING (geohash) LEFT JOIN M_lanes USING (geohash)
 )
 
 
-def _mode(p: DataFrame, col: str) -> DataFrame:
-    counts = p.where(F.col(col).isNotNull()).groupBy("geohash", col).agg(F.count("*").alias("_c"))
-    best = counts.groupBy("geohash").agg(F.min(F.struct((-F.col("_c")).alias("c"), F.col(col).alias("v"))).alias("_m"))
-    return best.select("geohash", F.col("_m.v").alias(col))
+CELL_ATTRIBUTES = {"road_type": "text", "lanes": "number", "large_vehicles": "text", "landmarks": "text"}
 
 
 def cell_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cell: most frequent road type, lanes, large-vehicle and landmark values, row count,
     first and last day. Ties go to the smallest value; all-null gives null."""
-    p = panel(spark, data_dir)
-    base = p.groupBy("geohash").agg(
-        F.count("*").alias("n_rows"), F.min("day").alias("first_day"), F.max("day").alias("last_day")
-    )
-    out = base
-    for c in ("road_type", "lanes", "large_vehicles", "landmarks"):
-        out = out.join(_mode(p, c), "geohash", "left")
-    return out.select(
-        "geohash", "road_type", "lanes", "large_vehicles", "landmarks", "n_rows", "first_day", "last_day"
+    p = load_panel(spark, data_dir, ["geohash", "day", *CELL_ATTRIBUTES])
+    span = [F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day")]
+    # Readings that agree in all attributes are counted first; each count then serves every attribute.
+    alike = p.withColumns({"first_day": F.col("day"), "last_day": F.col("day")}).groupBy("geohash", *CELL_ATTRIBUTES)
+    alike = alike.agg(F.count("*").alias("n"), *span)
+
+    def entry(name=None, kind=None):
+        text = F.col(name) if kind == "text" else F.lit(None).cast("string")
+        number = F.col(name) if kind == "number" else F.lit(None).cast("int")
+        return F.struct(F.lit(name or "").alias("name"), text.alias("text"), number.alias("number"))
+
+    entries = F.array(entry(), *(entry(name, kind) for name, kind in CELL_ATTRIBUTES.items()))
+    uses = alike.select("geohash", "n", "first_day", "last_day", F.inline(entries)).where("name = '' or text is not null or number is not null")
+    uses = uses.groupBy("geohash", "name", "text", "number").agg(F.sum("n").alias("n"), *span)
+
+    def most_frequent(name, kind):
+        return F.min(F.when(F.col("name") == name, F.struct((-F.col("n")).alias("n"), F.col(kind).alias("value"))))["value"].alias(name)
+
+    return uses.groupBy("geohash").agg(
+        *(most_frequent(name, kind) for name, kind in CELL_ATTRIBUTES.items()), F.max(F.when(F.col("name") == "", F.col("n"))).alias("n_rows"), *span
     )
 
 
@@ -262,7 +270,7 @@ def approx_cell_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10
     ``percentile_approx`` merges bounded-size sketches, so a hot cell costs one sketch per
     map task; the rank error is at most n / ``accuracy``.
     """
-    p = panel(spark, data_dir)
+    p = load_panel(spark, data_dir, ["geohash", "demand"])
     q = p.groupBy("geohash").agg(
         F.count("*").alias("n"),
         F.percentile_approx("demand", [0.5, 0.9], accuracy).alias("_q"),
@@ -272,7 +280,7 @@ def approx_cell_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10
 
 def approx_distinct_cells(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct active cells per day (HyperLogLog++, relative std ``rsd``)."""
-    p = load_panel(spark, data_dir, ["geohash", "demand"])
+    p = panel(spark, data_dir)
     return p.groupBy("day").agg(
         F.count("*").alias("n_rows"), F.approx_count_distinct("geohash", rsd).alias("approx_cells")
     )
