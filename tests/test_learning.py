@@ -9,6 +9,7 @@ from cellcast.operators import features as ft
 from cellcast.plans import evaluation as ev
 from cellcast.plans import learning as lj
 from cellcast.plans import profile as pj
+from cellcast.plans import series as sr
 from cellcast.plans.common import requests, table
 
 
@@ -78,3 +79,18 @@ def test_rank_and_features_are_chosen_on_the_holdout(spark, small_dir, tmp_path)
     assert len(best) == 1 and best[0].rmse == min(r.rmse for r in found)
     valid = requests(spark, small_dir).where("clock_valid").count()
     assert spark.read.parquet(f"{tmp_path}/predictions").where("demand between 0 and 1").count() == valid
+
+
+def test_features_are_built_once_for_every_member(spark, small_dir, monkeypatch):
+    built, build = [], lj.fc.build_frames
+    monkeypatch.setattr(lj.fc, "build_frames", lambda *a, **k: built.append(a) or build(*a, **k))
+    day = lj.HISTORY_DAY
+    full, fewer, encoded = (lj.frames(spark, small_dir, day, 5, *more) for more in ((), (lj.NO_SAME_SLOT,), (None, True)))
+    assert len(built) == 1
+    enc = {(r.kind, r.row_id): r.te_cell for r in sr.ordered_target_encoding(spark, small_dir).collect()}
+    for kind, part in (("train", "train"), ("request", "requests")):
+        whole, cut, longer = ({r.row_id: list(r.features) for r in getattr(f, part).collect()} for f in (full, fewer, encoded))
+        assert whole and cut == {k: [v for v, f in zip(x, ft.FEATURES) if f in lj.NO_SAME_SLOT] for k, x in whole.items()}
+        assert longer.keys() == whole.keys()
+        for k, x in longer.items():
+            assert x[:-1] == whole[k] and x[-1] == pytest.approx(enc[kind, k], rel=1e-6)
