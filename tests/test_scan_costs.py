@@ -43,6 +43,12 @@ def test_forecast_panel_holds_the_needed_readings(spark, small_dir):
     assert got.count() == needed_readings(panel).count()
 
 
+def test_readings_are_dealt_out_before_they_are_compared(spark, small_dir):
+    steps = common.panel(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert steps.count("Exchange") == 1
+    assert "Aggregate" in steps and "Aggregate" not in steps[steps.index("Exchange"):]
+
+
 def test_training_rows_are_spread_over_the_cores(spark):
     cores = spark.sparkContext.defaultParallelism
     assert ln.sized_partitions(spark.range(20_000)).rdd.getNumPartitions() == min(cores, 2)
