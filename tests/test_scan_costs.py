@@ -49,6 +49,17 @@ def test_readings_are_dealt_out_before_they_are_compared(spark, small_dir):
     assert "Aggregate" in steps and "Aggregate" not in steps[steps.index("Exchange"):]
 
 
+def test_the_long_history_is_neither_sorted_nor_shuffled(spark):
+    days = F.when(F.col("id") % 5 == 0, 48).otherwise(F.col("id") % 40).cast("int")
+    rows = spark.range(1000).select(F.col("id").alias("row_id"), F.concat(F.lit("c"), F.col("id") % 10).alias("geohash"), days.alias("day"), F.lit("Street").alias("road_type"))
+    rows = rows.unionByName(rows)
+    got = needed_readings(rows)
+    assert got.where("day = 48").count() == 400
+    assert sorted(map(tuple, got.where("day < 48").collect())) == [(i, f"c{i}", i, "Street") for i in (1, 2, 3, 4, 6, 7, 8, 9)]
+    joins = [line for line in got._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in line]
+    assert joins and all("BroadcastHashJoin" in line for line in joins)
+
+
 def test_training_rows_are_spread_over_the_cores(spark):
     cores = spark.sparkContext.defaultParallelism
     assert ln.sized_partitions(spark.range(20_000)).rdd.getNumPartitions() == min(cores, 2)
