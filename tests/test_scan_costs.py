@@ -1,8 +1,12 @@
 """Jobs over the long history read the columns and rows that they need, once, with the same results."""
 
+import threading
+from dataclasses import fields
+
 import pytest
 from pyspark.sql import functions as F
 
+from cellcast.operators import features as ft
 from cellcast.operators import learners as ln
 from cellcast.operators.forecasting import needed_readings
 from cellcast.plans import common
@@ -71,3 +75,12 @@ def test_a_search_that_stops_improving_fits_few_rounds(spark):
     opposite = rows.withColumn("label", 1 - F.col("label"))
     found = ln.select_tree_count(rows, opposite, spec=ln.MemberSpec("gbt", dict(maxDepth=5)))
     assert (found["best_iteration"], found["n_trees"], found["rounds_fitted"]) == (1, 120, 80)
+
+
+def test_feature_tables_are_written_at_the_same_time(monkeypatch):
+    """Each write waits until all of them have begun."""
+    names = [f.name for f in fields(ft.HistorySummaries)]
+    begun = threading.Barrier(len(names), timeout=10)
+    monkeypatch.setattr(ft, "materialize", lambda name: begun.wait() is not None and f"{name} written")
+    written = ft.materialized(ft.HistorySummaries(*names))
+    assert written == ft.HistorySummaries(*(f"{name} written" for name in names))
